@@ -1,0 +1,120 @@
+"""Warehouse storage: tables published by a commit log, so no reader ever sees a half-replaced table.
+
+Every write goes to a fresh folder (a *segment*) under the table's folder. A table is the union of its live
+segments. A commit is one small JSON record in `_log/`, created under a temporary name and renamed into
+place; the rename is the publication. A replace commit swaps a table's segment list, an append commit adds
+one segment. Segments that no commit names are leftovers of a stopped job and are ignored by readers.
+
+Filesystem calls go through Hadoop's `FileSystem`, so the same code works on HDFS, object stores and local
+disks. Data never passes through the driver; only the log records do.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+@dataclass
+class TableChange:
+    mode: str  # "replace" or "append"
+    path: str
+
+
+@dataclass
+class LogState:
+    segments: dict[str, list[str]] = field(default_factory=dict)
+    records: list[dict] = field(default_factory=list)
+    next_seq: int = 1
+
+
+class Store:
+    """Versioned Parquet tables under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._Path(self.root).getFileSystem(self._conf)
+        self._IOUtils = jvm.org.apache.commons.io.IOUtils
+
+    # -- paths -----------------------------------------------------------------------------------------
+    def new_segment(self, table: str) -> str:
+        return f"{self.root}/{table}/{uuid.uuid4().hex}"
+
+    def _log_dir(self) -> str:
+        return f"{self.root}/_log"
+
+    # -- log -------------------------------------------------------------------------------------------
+    def state(self) -> LogState:
+        log_dir = self._Path(self._log_dir())
+        st = LogState()
+        if not self._fs.exists(log_dir):
+            return st
+        names = sorted(
+            s.getPath().getName() for s in self._fs.listStatus(log_dir) if s.getPath().getName().endswith(".json")
+        )
+        for name in names:
+            stream = self._fs.open(self._Path(f"{self._log_dir()}/{name}"))
+            try:
+                record = json.loads(self._IOUtils.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
+            st.records.append(record)
+            if record.get("reset"):
+                st.segments = {}
+            for table, change in record.get("changes", {}).items():
+                if change["mode"] == "replace":
+                    st.segments[table] = [change["path"]]
+                else:
+                    st.segments.setdefault(table, []).append(change["path"])
+            st.next_seq = int(name.split(".")[0]) + 1
+        return st
+
+    def commit(self, changes: Mapping[str, TableChange], note: Mapping | None = None, reset: bool = False) -> int:
+        """Publish the changes atomically as the next log record; returns its sequence number."""
+        seq = self.state().next_seq
+        record = {
+            "seq": seq,
+            "reset": reset,
+            "changes": {t: {"mode": c.mode, "path": c.path} for t, c in changes.items()},
+            "note": dict(note or {}),
+        }
+        self._fs.mkdirs(self._Path(self._log_dir()))
+        tmp = self._Path(f"{self._log_dir()}/.pending-{uuid.uuid4().hex}")
+        out = self._fs.create(tmp, False)
+        try:
+            out.write(bytearray(json.dumps(record, sort_keys=True).encode("utf-8")))
+        finally:
+            out.close()
+        final = self._Path(f"{self._log_dir()}/{seq:010d}.json")
+        if not self._fs.rename(tmp, final):
+            self._fs.delete(tmp, False)
+            raise RuntimeError(f"another writer committed log record {seq} first")
+        return seq
+
+    # -- tables ----------------------------------------------------------------------------------------
+    def read(self, table: str, schema: T.StructType, state: LogState | None = None) -> DataFrame:
+        """The published table, or an empty frame of `schema` when nothing is published yet."""
+        st = state or self.state()
+        paths = st.segments.get(table, [])
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).parquet(*paths)
+        return df.select(*[df[f.name] for f in schema.fields])
+
+    def write(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
+        """Write a new segment of `table` and return its path; nothing is published until :meth:`commit`."""
+        path = self.new_segment(table)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return path
