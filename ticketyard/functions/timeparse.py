@@ -25,9 +25,9 @@ def valid_issue_date(issue_date: str | Column = "issue_date") -> Column:
     d = _col(issue_date)
     shaped = d.rlike(_DATE_PATTERN)
     made = F.try_make_timestamp_ntz(
-        F.substring(d, 7, 4).cast("int"),
-        F.substring(d, 1, 2).cast("int"),
-        F.substring(d, 4, 2).cast("int"),
+        F.substring(d, 7, 4).try_cast("int"),
+        F.substring(d, 1, 2).try_cast("int"),
+        F.substring(d, 4, 2).try_cast("int"),
         F.lit(0),
         F.lit(0),
         F.lit(0),
@@ -50,9 +50,9 @@ def _at(issue_date: Column, hour: Column, minute: Column) -> Column:
     return F.when(
         issue_date.rlike(_DATE_PATTERN),
         F.try_make_timestamp_ntz(
-            F.substring(issue_date, 7, 4).cast("int"),
-            F.substring(issue_date, 1, 2).cast("int"),
-            F.substring(issue_date, 4, 2).cast("int"),
+            F.substring(issue_date, 7, 4).try_cast("int"),
+            F.substring(issue_date, 1, 2).try_cast("int"),
+            F.substring(issue_date, 4, 2).try_cast("int"),
             hour,
             minute,
             F.lit(0),
@@ -67,7 +67,7 @@ def event_time(issue_date: str | Column = "issue_date", violation_time: str | Co
     """
     d = _col(issue_date)
     hhmm = clock_24h(violation_time)
-    return _at(d, F.substring(hhmm, 1, 2).cast("int"), F.substring(hhmm, 3, 2).cast("int"))
+    return _at(d, F.substring(hhmm, 1, 2).try_cast("int"), F.substring(hhmm, 3, 2).try_cast("int"))
 
 
 def event_time_meridiem(
@@ -81,8 +81,8 @@ def event_time_meridiem(
     d = _col(issue_date)
     t = _col(violation_time)
     shaped = t.rlike(r"^[0-9]{4}[AP]$")
-    hour12 = F.substring(t, 1, 2).cast("int")
-    minute = F.substring(t, 3, 2).cast("int")
+    hour12 = F.substring(t, 1, 2).try_cast("int")
+    minute = F.substring(t, 3, 2).try_cast("int")
     usable = shaped & hour12.between(1, 12)
     hour24 = F.when(F.substring(t, 5, 1) == "A", hour12 % 12).otherwise(hour12 % 12 + 12)
     twelve_hour = _at(d, hour24, minute)

@@ -63,3 +63,12 @@ def ticket_totals(priced: bool = True) -> list[Column]:
         cols.append(F.count("fine_amount").alias("priced_tickets"))
     cols.append(sum_cents("fine_amount").alias("total_fines"))
     return cols
+
+
+def pick_sql(source: str, key: str, order: str, columns: str) -> str:
+    """SQL for one row per `key` of `source`: the first by `order`, then by the 43 fields descending."""
+    tiebreak = ", ".join(f"{c} DESC NULLS LAST" for c in TICKET_FIELDS)
+    return (
+        f"SELECT {columns} FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}, {tiebreak}) "
+        f"AS _rn FROM ({source}) _src) _ranked WHERE _rn = 1"
+    )

@@ -16,15 +16,139 @@ from ticketyard.functions.money import sum_cents
 from ticketyard.functions.text import street_key
 from ticketyard.operators.dimensions import ISSUER, VEHICLE, candidates, null_safe_match
 from ticketyard.operators.staging import has_complete_keys
-from ticketyard.plans.common import FACT_ROWS_SQL, STAGED_TICKETS_SQL, fact_rows, staged, ticket_totals
+from ticketyard.plans.common import FACT_ROWS_SQL, STAGED_TICKETS_SQL, fact_rows, pick_sql, staged, ticket_totals
 from ticketyard.schema import MONEY
 
 _TOTALS_SQL = """COUNT(*) AS tickets, COUNT(fine_amount) AS priced_tickets,
        CAST(COALESCE(SUM(CAST(fine_amount AS DECIMAL(18,2))), 0) AS DECIMAL(18,2)) AS total_fines"""
 
+_MONEY_SQL = "CAST(COALESCE(SUM(CAST(fine_amount AS DECIMAL(18,2))), 0) AS DECIMAL(18,2))"
+
 # Tickets, priced tickets and fines per (year, month) of the facts of a whole-table load.
 TICKETS_BY_MONTH_SQL = f"SELECT year, month, {_TOTALS_SQL} FROM ({FACT_ROWS_SQL}) f GROUP BY year, month"
 
+# The same per calendar quarter, ISO week, English weekday and hour of the event time.
+TICKETS_BY_QUARTER_SQL = (
+    f"SELECT year, CAST(quarter(event_time) AS INTEGER) AS quarter, {_TOTALS_SQL} FROM ({FACT_ROWS_SQL}) f GROUP BY 1, 2"
+)
+TICKETS_BY_ISO_WEEK_SQL = (
+    f"SELECT year, CAST(weekofyear(event_time) AS INTEGER) AS weekofyear, {_TOTALS_SQL} "
+    f"FROM ({FACT_ROWS_SQL}) f GROUP BY 1, 2"
+)
+TICKETS_BY_WEEKDAY_SQL = f"SELECT dayname(event_time) AS weekday, {_TOTALS_SQL} FROM ({FACT_ROWS_SQL}) f GROUP BY 1"
+TICKETS_BY_HOUR_SQL = (
+    f"SELECT CAST(hour(event_time) AS INTEGER) AS hour, {_TOTALS_SQL} FROM ({FACT_ROWS_SQL}) f GROUP BY 1"
+)
+
+# Tickets and fines per officer code, and in total.
+TICKETS_BY_OFFICER_SQL = f"SELECT issuer_code, {_TOTALS_SQL} FROM ({FACT_ROWS_SQL}) f GROUP BY 1"
+TOTAL_FINES_SQL = f"SELECT {_TOTALS_SQL} FROM ({FACT_ROWS_SQL}) f"
+
+# Tickets and fines per body type of the vehicle member (latest staged row of the plate and plate type).
+TICKETS_BY_BODY_TYPE_SQL = f"""
+SELECT m.vehicle_body_type, {_TOTALS_SQL}
+FROM ({FACT_ROWS_SQL}) f
+JOIN ({pick_sql(STAGED_TICKETS_SQL, "plate_id, plate_type", "event_time DESC",
+                "plate_id, plate_type, vehicle_body_type")}) m
+  ON f.plate_id = m.plate_id AND f.plate_type = m.plate_type
+GROUP BY 1
+"""
+
+# Tickets and fines per issuing agency of the issuer member (latest staged row of the code and precinct).
+FINES_BY_AGENCY_SQL = f"""
+SELECT m.issuing_agency, {_TOTALS_SQL}
+FROM ({FACT_ROWS_SQL}) f
+JOIN ({pick_sql(STAGED_TICKETS_SQL, "issuer_code, issuer_precinct", "event_time DESC",
+                "issuer_code, issuer_precinct, issuing_agency")}) m
+  ON f.issuer_code = m.issuer_code AND f.issuer_precinct = m.issuer_precinct
+GROUP BY 1
+"""
+
+# Tickets and fines per (year, month) over every staged row.
+MONTHLY_FINES_STAGED_SQL = f"SELECT year, month, {_TOTALS_SQL} FROM ({STAGED_TICKETS_SQL}) s GROUP BY 1, 2"
+
+# Plates ranked by fact count, rank 100 or better, ties included.
+TOP_PLATES_BY_TICKETS_SQL = f"""
+SELECT plate_id, tickets, total_fines, CAST(rank() OVER (ORDER BY tickets DESC) AS INTEGER) AS rank
+FROM (SELECT plate_id, COUNT(*) AS tickets, {_MONEY_SQL} AS total_fines FROM ({FACT_ROWS_SQL}) f GROUP BY 1) p
+QUALIFY rank <= 100
+"""
+
+# Violation codes ranked by fines, rank 10 or better, ties included.
+TOP_VIOLATION_CODES_BY_FINES_SQL = f"""
+SELECT violation_code, tickets, total_fines, CAST(rank() OVER (ORDER BY total_fines DESC) AS INTEGER) AS rank
+FROM (SELECT violation_code, COUNT(*) AS tickets, {_MONEY_SQL} AS total_fines FROM ({FACT_ROWS_SQL}) f GROUP BY 1) c
+QUALIFY rank <= 10
+"""
+
+# Tickets and fines per (precinct, year, month) with precinct-year, precinct and grand subtotals.
+PRECINCT_MONTH_ROLLUP_SQL = f"""
+SELECT violation_precinct, year, month,
+       CAST(CASE GROUPING(violation_precinct, year, month) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END
+            AS INTEGER) AS level,
+       COUNT(*) AS tickets, {_MONEY_SQL} AS total_fines
+FROM ({FACT_ROWS_SQL}) f
+GROUP BY ROLLUP (violation_precinct, year, month)
+"""
+
+# Staged tickets by registration state and plate type with every subtotal.
+STATE_PLATE_TYPE_CUBE_SQL = f"""
+SELECT registration_state, plate_type, GROUPING(registration_state) = 1 AS all_states,
+       GROUPING(plate_type) = 1 AS all_types, COUNT(*) AS tickets, {_MONEY_SQL} AS total_fines
+FROM ({STAGED_TICKETS_SQL}) s
+GROUP BY CUBE (registration_state, plate_type)
+"""
+
+# Officers ranked within their issuer precinct by fact count.
+ISSUER_RANK_IN_PRECINCT_SQL = f"""
+SELECT issuer_precinct, issuer_code, tickets, total_fines,
+       CAST(rank() OVER (PARTITION BY issuer_precinct ORDER BY tickets DESC) AS INTEGER) AS rank
+FROM (SELECT issuer_precinct, issuer_code, COUNT(*) AS tickets, {_MONEY_SQL} AS total_fines
+      FROM ({FACT_ROWS_SQL}) f GROUP BY 1, 2) i
+"""
+
+# Fines per day with the running total of its calendar year.
+DAILY_FINES_RUNNING_TOTAL_SQL = f"""
+SELECT day, tickets, total_fines,
+       CAST(SUM(total_fines) OVER (PARTITION BY year(day) ORDER BY day) AS DECIMAL(18,2)) AS year_to_date
+FROM (SELECT CAST(event_time AS DATE) AS day, COUNT(*) AS tickets, {_MONEY_SQL} AS total_fines
+      FROM ({FACT_ROWS_SQL}) f GROUP BY 1) d
+"""
+
+# Each month's fact count against the previous calendar month's.
+MONTH_OVER_MONTH_CHANGE_SQL = f"""
+WITH m AS (SELECT year, month, COUNT(*) AS tickets FROM ({FACT_ROWS_SQL}) f GROUP BY 1, 2)
+SELECT c.year, c.month, c.tickets, p.tickets AS prev_tickets,
+       CAST(100.0 * (c.tickets - p.tickets) / p.tickets AS DOUBLE) AS change_pct
+FROM m c LEFT JOIN m p ON p.year * 12 + p.month = c.year * 12 + c.month - 1
+"""
+
+# White space as a regular-expression class: space, tab, line breaks, form feed, vertical tab, no-break space.
+_WS_SQL = r"'[ \t\n\r\f\x{0B}\x{A0}]'"
+
+# Streets with the most staged tickets per violation precinct, rank 5 or better.
+STREET_HOTSPOTS_SQL = f"""
+SELECT violation_precinct, street, tickets,
+       CAST(rank() OVER (PARTITION BY violation_precinct ORDER BY tickets DESC) AS INTEGER) AS rank
+FROM (
+  SELECT violation_precinct, street, COUNT(*) AS tickets
+  FROM (SELECT violation_precinct,
+               upper(regexp_replace(regexp_replace(street_name, '^' || {_WS_SQL} || '+|' || {_WS_SQL} || '+$', '', 'g'),
+                                    {_WS_SQL} || '+', ' ', 'g')) AS street
+        FROM ({STAGED_TICKETS_SQL}) s) n
+  WHERE street IS NOT NULL AND street <> ''
+  GROUP BY 1, 2
+) p
+QUALIFY rank <= 5
+"""
+
+# Each code's staged tickets per hour with the hour's share of the code's tickets.
+HOURLY_PROFILE_BY_CODE_SQL = f"""
+SELECT violation_code, hour, tickets, CAST(tickets AS DOUBLE) / SUM(tickets) OVER (PARTITION BY violation_code) AS share
+FROM (SELECT violation_code, CAST(hour(event_time) AS INTEGER) AS hour, COUNT(*) AS tickets
+      FROM ({STAGED_TICKETS_SQL}) s GROUP BY 1, 2) h
+"""
+
 
 def by_time(spark: SparkSession, data_dir: str, *grain: str) -> DataFrame:
     rows = fact_rows(spark, data_dir)

@@ -19,6 +19,22 @@ from ticketyard.plans.tables import FACT_SCHEMA, REJECT_SCHEMA, dimension_schema
 from ticketyard.session import scratch_path
 from ticketyard.sources.tables import read_tickets
 
+# Distinct raw tickets that cannot become facts, with the reason.
+REJECT_TICKETS_SQL = """
+SELECT summons_number, issue_date, violation_time, plate_id,
+       CASE WHEN event_time IS NULL THEN 'bad_time' ELSE 'missing_key' END AS reason
+FROM (
+  SELECT DISTINCT *,
+         CASE WHEN regexp_full_match(issue_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+               AND regexp_full_match(substr(violation_time, 1, 4), '[0-9]{4}')
+              THEN try_strptime(issue_date || ' ' || substr(violation_time, 1, 4), '%m/%d/%Y %H%M') END
+           AS event_time
+  FROM (SELECT * EXCLUDE (source_file, loaded_at) FROM parking_tickets) r
+) d
+WHERE event_time IS NULL OR plate_id IS NULL OR plate_type IS NULL OR violation_code IS NULL
+   OR violation_precinct IS NULL OR issuer_code IS NULL OR issuer_precinct IS NULL
+"""
+
 
 def write_table(spark: SparkSession, df: DataFrame, name: str, schema, partition_by=()) -> DataFrame:
     """Write `df` as a new Parquet table under the shared folder and read it back with `schema`."""
