@@ -158,3 +158,49 @@ def append_new_members(stored: DataFrame, batch: DataFrame, spec: DimensionSpec)
     s = stored.select(*spec.key).alias("s")
     new = b.join(s, null_safe_match(b, s, spec.key, "b", "s"), "left_anti")
     return dense_keys(new, spec.key, spec.sk, base=base).select(*spec.stored_columns)
+
+
+def batch_changes(cands: DataFrame, spec: DimensionSpec, file_col: str = "source_file") -> DataFrame:
+    """Fold per-file candidates (one row per file and key) into what applying the files in name order does.
+
+    Per key: the attributes of the candidate in the last file (type 1 overwrite), the fixed attributes of the
+    candidate in the first file, and that first file. One grouped aggregate with a map-side partial step.
+    """
+    updatable = [a for a in spec.attributes if a not in spec.fixed]
+    last = F.max(F.struct(F.col(file_col).alias("_f"), *[F.col(a) for a in updatable])).alias("_last")
+    first = F.min(F.struct(F.col(file_col).alias("_f"), *[F.col(a) for a in spec.fixed])).alias("_first")
+    folded = cands.groupBy(*spec.key).agg(last, first)
+    return folded.select(
+        *spec.key,
+        *[F.col(f"_last.{a}").alias(a) if a in updatable else F.col(f"_first.{a}").alias(a) for a in spec.attributes],
+        F.col("_first._f").alias("_first_file"),
+    )
+
+
+def merge_batches(stored: DataFrame, changes: DataFrame, spec: DimensionSpec, base: int) -> tuple[DataFrame, DataFrame]:
+    """Type 1 upsert of folded batch changes (see :func:`batch_changes`) into a stored dimension.
+
+    Returns the kept-or-updated stored members (with their keys) and the new members still to be numbered,
+    each new member tagged with the first file that contained it.
+    """
+    s = stored.alias("s")
+    b = changes.withColumn("_in_batch", F.lit(True)).alias("b")
+    joined = s.join(b, null_safe_match(s, b, spec.key, "s", "b"), "full_outer")
+    stored_present = F.col(f"s.{spec.sk}").isNotNull()
+    in_batch = F.col("b._in_batch").isNotNull()
+    cols = [F.when(stored_present, F.col(f"s.{k}")).otherwise(F.col(f"b.{k}")).alias(k) for k in spec.key]
+    for a in spec.attributes:
+        if a in spec.fixed:
+            cols.append(F.when(stored_present, F.col(f"s.{a}")).otherwise(F.col(f"b.{a}")).alias(a))
+        else:
+            cols.append(F.when(in_batch, F.col(f"b.{a}")).otherwise(F.col(f"s.{a}")).alias(a))
+    merged = joined.select(F.col(f"s.{spec.sk}").alias(spec.sk), *cols, F.col("b._first_file").alias("_first_file"))
+    existing = merged.where(F.col(spec.sk).isNotNull()).select(*spec.stored_columns)
+    new = merged.where(F.col(spec.sk).isNull()).drop(spec.sk)
+    return existing, new
+
+
+def unseen_times(stored: DataFrame, staged_by_file: DataFrame, file_col: str = "source_file") -> DataFrame:
+    """Event minutes of the batch files that are not stored, with the first file containing each."""
+    firsts = staged_by_file.groupBy("event_time").agg(F.min(file_col).alias("_first_file"))
+    return firsts.join(stored.select("event_time"), "event_time", "left_anti")

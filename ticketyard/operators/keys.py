@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticketyard.session import shared_dir
 
@@ -81,3 +82,38 @@ def number_in_key_order(members: DataFrame, key: Sequence[str], sk: str, partiti
     # monotonically_increasing_id puts the partition id in the upper 31 bits and the row index below.
     row_index = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
     return joined.select(*members.columns, (F.col("_offset") + row_index + 1).cast("long").alias(sk))
+
+
+def dense_keys_counted(
+    members: DataFrame,
+    key: Sequence[str],
+    sk: str,
+    base: int = 0,
+    groups: Sequence[str] = (),
+    buckets: int = KEY_BUCKETS,
+) -> tuple[DataFrame, int]:
+    """:func:`dense_keys` that also returns how many keys it assigned.
+
+    The bucket sizes (at most groups x buckets rows) are brought to the driver, turned into offsets there and
+    broadcast back; the caller learns the new maximum key without another pass over the members.
+    """
+    spark = members.sparkSession
+    tagged = members.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
+    slots = [*groups, "_bucket"]
+    sizes = tagged.groupBy(*slots).agg(F.count(F.lit(1)).alias("_size")).collect()
+    ordered = sorted(sizes, key=lambda r: tuple((r[s] is not None, r[s]) for s in slots))
+    running = 0
+    rows = []
+    for r in ordered:
+        rows.append((*[r[s] for s in slots], running))
+        running += r["_size"]
+    schema = T.StructType(
+        [T.StructField(s, tagged.schema[s].dataType, True) for s in slots] + [T.StructField("_offset", T.LongType())]
+    )
+    offsets = spark.createDataFrame(rows, schema)
+    within = Window.partitionBy(*slots).orderBy(*_asc(key))
+    numbered = _join_nullsafe(tagged.withColumn("_n", F.row_number().over(within)), offsets, slots)
+    out = numbered.select(
+        (F.lit(base).cast("long") + F.col("_offset") + F.col("_n")).cast("long").alias(sk), *members.columns
+    )
+    return out, running

@@ -17,23 +17,33 @@ from ticketyard.sources.tables import read_fines, read_tickets
 # The 43 ticket fields as a SQL select list, in file order.
 TICKET_FIELD_LIST = ", ".join(TICKET_FIELDS)
 
-# Staged rows of the whole ticket table, in SQL for an independent engine: the strict 24-hour reading of the
-# event time, rows without one dropped, whole-row de-duplication over the 43 fields, and the fine attached.
-STAGED_TICKETS_SQL = f"""
+# The strict 24-hour reading of the event time as a SQL expression.
+EVENT_TIME_SQL = """CASE WHEN regexp_full_match(issue_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+               AND regexp_full_match(substr(violation_time, 1, 4), '[0-9]{4}')
+              THEN try_strptime(issue_date || ' ' || substr(violation_time, 1, 4), '%m/%d/%Y %H%M') END"""
+
+
+def staged_sql(by: str = "") -> str:
+    """SQL for staged rows, each group of `by` (a column list ending in a comma) staged on its own."""
+    return f"""
 SELECT t.*, CAST(year(t.event_time) AS INTEGER) AS year, CAST(month(t.event_time) AS INTEGER) AS month,
        f.fine_amount
 FROM (
-  SELECT DISTINCT {TICKET_FIELD_LIST},
-         CASE WHEN regexp_full_match(issue_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
-               AND regexp_full_match(substr(violation_time, 1, 4), '[0-9]{{4}}')
-              THEN try_strptime(issue_date || ' ' || substr(violation_time, 1, 4), '%m/%d/%Y %H%M') END
-           AS event_time
+  SELECT DISTINCT {by} {TICKET_FIELD_LIST}, {EVENT_TIME_SQL} AS event_time
   FROM parking_tickets
 ) t
 LEFT JOIN fine_schedule f ON t.violation_code = f.code
 WHERE t.event_time IS NOT NULL
 """
 
+
+# Staged rows of the whole ticket table, in SQL for an independent engine: the strict 24-hour reading of the
+# event time, rows without one dropped, whole-row de-duplication over the 43 fields, and the fine attached.
+STAGED_TICKETS_SQL = staged_sql()
+
+# Staged rows of each weekly file staged on its own, `source_file` first.
+STAGED_TICKETS_PER_FILE_SQL = staged_sql("source_file,")
+
 # Staged rows whose six natural-key parts are present: the facts of a whole-table load.
 FACT_ROWS_SQL = f"""
 SELECT * FROM ({STAGED_TICKETS_SQL}) s

@@ -1,19 +1,24 @@
-"""The ticket warehouse: a seed load and a per-file incremental load over a commit-logged store.
+"""The ticket warehouse: seed and incremental loads of weekly files over a commit-logged store.
 
-A load applies one weekly file: stage it alone; merge its candidates into the vehicle, violation and issuer
+Applying a weekly file means: stage it alone; merge its candidates into the vehicle, violation and issuer
 dimensions (type 1: batch values overwrite, new members get keys above the stored maximum, absent members
-stay) and append its unseen minutes to the time dimension; publish the four dimensions in one commit; then
-append as facts its staged rows whose six key parts are present and whose summons number is not stored yet,
-together with the file's rejects and its reconciliation row, in a second commit.
-
-Because a commit publishes whole segments, a stop at any point leaves every table either as before or as
-after a step. Re-running the file converges: the dimension merge is idempotent and the fact append skips
-summons numbers that are already stored. The first file of a warehouse seeds it, replacing every table.
+stay; the issuer's agency is kept as first stored) and append its unseen minutes to the time dimension;
+publish the four dimensions in one commit; then append as facts its staged rows whose six key parts are
+present and whose summons number is not stored yet, with the file's rejects and reconciliation row, in a
+second commit.
+
+:func:`apply_files` applies an ordered run of files in one pass and reaches exactly the state that applying
+them one at a time reaches: each key's attributes come from its last file, fixed attributes and key order
+from its first file, a summons becomes a fact in the first file where it is fact-ready, and new keys are
+numbered file by file. The weekly job is the same function with one file; a backlog is one job, not one job
+per file. Because commits publish whole segments, a stop leaves every table either before or after a step,
+and re-running the interrupted file converges: the merge is idempotent and stored summons numbers are skipped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +30,15 @@ from ticketyard.operators.dimensions import (
     TIME,
     VEHICLE,
     VIOLATION,
-    append_new_members,
+    DimensionSpec,
+    batch_changes,
     candidates,
-    merge_dimension,
+    merge_batches,
+    time_members,
+    unseen_times,
 )
 from ticketyard.operators.facts import FACT_COLUMNS, factable, resolve_facts
+from ticketyard.operators.keys import dense_keys_counted
 from ticketyard.operators.staging import checked_fines, reject_reason, stage_tickets
 from ticketyard.plans.tables import AUDIT_COLUMNS, REJECT_COLUMNS, SCHEMAS
 from ticketyard.schema import TICKET_FIELDS
@@ -37,16 +46,15 @@ from ticketyard.session import scratch_path
 from ticketyard.sources.store import LogState, Store, TableChange
 from ticketyard.sources.tables import read_fines, read_tickets
 
-# The batch's summons numbers are broadcast to probe the stored facts when there are at most this many.
-MAX_BROADCAST_SUMMONS = 5_000_000
+FILE = "source_file"
 
 
 class LoadInterrupted(RuntimeError):
-    """Raised by the stop hooks of :func:`apply_file`, standing for a job that died at that point."""
+    """Raised by the stop hooks of :func:`apply_files`, standing for a job that died at that point."""
 
 
 class TicketWarehouse:
-    """The five warehouse tables, the rejects and the reconciliation audit under one root folder."""
+    """The four dimensions, the fact table, the rejects and the reconciliation audit under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -58,98 +66,145 @@ class TicketWarehouse:
     def facts(self) -> DataFrame:
         return self.table("fact_tickets").select(*FACT_COLUMNS)
 
+    def dimension(self, spec: DimensionSpec) -> DataFrame:
+        return self.table(spec.name).select(*spec.stored_columns)
+
     def applied_files(self) -> list[str]:
-        """Files whose facts were published, in log order; a seed forgets everything before it."""
+        """Files whose facts were published, in order; a seed forgets everything before it."""
         done: list[str] = []
         for record in self.store.state().records:
             if record.get("reset"):
                 done = []
             note = record.get("note", {})
             if note.get("step") == "facts":
-                done.append(note["file"])
+                done.extend(note["files"])
         return done
 
+    def max_keys(self, state: LogState) -> dict[str, int]:
+        """Largest surrogate key of each dimension, as recorded by the last dimension commit."""
+        keys = {spec.name: 0 for spec in (*ATTRIBUTE_DIMENSIONS, TIME)}
+        for record in state.records:
+            if record.get("reset"):
+                keys = {k: 0 for k in keys}
+            keys.update(record.get("note", {}).get("max_keys", {}))
+        return keys
+
+
+def _merge_attribute_dimension(wh, state, staged_by_file, spec, base):
+    cands = candidates(staged_by_file, spec, by=[FILE])
+    existing, new = merge_batches(wh.table(spec.name, state), batch_changes(cands, spec), spec, base)
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        numbered, added = dense_keys_counted(new, spec.key, spec.sk, base=base, groups=["_first_file"])
+        merged = existing.unionByName(numbered.select(*spec.stored_columns))
+        path = wh.store.write(merged, spec.name)
+    finally:
+        new.unpersist()
+    return spec.name, TableChange("replace", path), base + added
+
 
-def apply_file(
+def _append_time(wh, state, staged_by_file, base):
+    new = unseen_times(wh.table(TIME.name, state), staged_by_file).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        numbered, added = dense_keys_counted(new, TIME.key, TIME.sk, base=base, groups=["_first_file"])
+        members = time_members(numbered.select(TIME.sk, "event_time")).select(*TIME.stored_columns)
+        path = wh.store.write(members, TIME.name, TIME.partition_by)
+    finally:
+        new.unpersist()
+    return TIME.name, TableChange("append", path), base + added
+
+
+def apply_files(
     wh: TicketWarehouse,
     rows: DataFrame,
     lookup: DataFrame,
-    file_name: str,
+    files: Sequence[str],
     seed: bool = False,
     stop: str | None = None,
 ) -> None:
-    """Apply the raw rows of one weekly file to the warehouse.
+    """Apply the raw rows of `files` (in name order, each staged alone) to the warehouse.
 
-    `stop` ("after_dimensions" or "during_facts") interrupts the load at that point, as a lost job would.
+    `rows` may hold more files; only those named are read. `seed` replaces every table, as the first load of
+    a warehouse does. `stop` ("after_dimensions" or "during_facts") interrupts the load there, as a lost job would.
     """
+    files = sorted(files)
     store = wh.store
     state = LogState() if seed else store.state()
-    staged = stage_tickets(rows, lookup).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = rows.where(F.col(FILE).isin(files))
+    staged = stage_tickets(batch, lookup, by=[FILE]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        changes: dict[str, TableChange] = {}
-        for spec in ATTRIBUTE_DIMENSIONS:
-            merged = merge_dimension(wh.table(spec.name, state), candidates(staged, spec), spec)
-            changes[spec.name] = TableChange("replace", store.write(merged, spec.name))
-        new_times = append_new_members(wh.table(TIME.name, state), candidates(staged, TIME), TIME)
-        changes[TIME.name] = TableChange("append", store.write(new_times, TIME.name, TIME.partition_by))
-        store.commit(changes, {"file": file_name, "step": "dimensions"}, reset=seed)
+        bases = wh.max_keys(state)
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            jobs = [pool.submit(_merge_attribute_dimension, wh, state, staged, spec, bases[spec.name])
+                    for spec in ATTRIBUTE_DIMENSIONS]
+            jobs.append(pool.submit(_append_time, wh, state, staged, bases[TIME.name]))
+            results = [j.result() for j in jobs]
+        changes = {name: change for name, change, _ in results}
+        max_keys = {name: top for name, _, top in results}
+        store.commit(changes, {"files": files, "step": "dimensions", "max_keys": max_keys}, reset=seed)
         if stop == "after_dimensions":
-            raise LoadInterrupted(f"stopped after the dimensions of {file_name}")
-
+            raise LoadInterrupted(f"stopped after the dimensions of {files}")
         state = store.state()
-        ready = factable(staged)
-        batch_summons = ready.select("summons_number").distinct()
-        n_summons = batch_summons.count()
-        if n_summons <= MAX_BROADCAST_SUMMONS:
-            batch_summons = F.broadcast(batch_summons)
-        stored = wh.table("fact_tickets", state).select("summons_number")
-        already = stored.join(batch_summons, "summons_number", "left_semi").distinct()
-        new_rows = ready.join(already, "summons_number", "left_anti")
-        facts = resolve_facts(
-            new_rows,
-            wh.table(VEHICLE.name, state),
-            wh.table(TIME.name, state),
-            wh.table(VIOLATION.name, state),
-            wh.table(ISSUER.name, state),
-        )
-        fact_path = store.write(facts, "fact_tickets", ("year", "month"))
-        if stop == "during_facts":
-            raise LoadInterrupted(f"stopped while writing the facts of {file_name}")
-
-        distinct = rows.select(*TICKET_FIELDS).distinct().withColumn("reason", reject_reason())
-        rejects = distinct.where(F.col("reason").isNotNull()).select(
-            F.lit(file_name).alias("source_file"), *REJECT_COLUMNS[1:]
-        )
-        reject_path = store.write(rejects, "load_rejects")
-        counts = distinct.agg(
-            F.count(F.lit(1)).alias("distinct_rows"),
-            F.count(F.when(F.col("reason") == "bad_time", 1)).alias("bad_time"),
-            F.count(F.when(F.col("reason") == "missing_key", 1)).alias("missing_key"),
-        ).first()
-        raw_rows = rows.count()
-        already_stored = ready.join(already, "summons_number", "left_semi").count()
-        facts_added = wh.spark.read.schema(SCHEMAS["fact_tickets"]).parquet(fact_path).count()
-        audit = wh.spark.createDataFrame(
-            [(file_name, raw_rows, counts["distinct_rows"], counts["bad_time"], counts["missing_key"],
-              already_stored, facts_added)],
-            SCHEMAS["load_audit"],
-        ).select(*AUDIT_COLUMNS)
-        audit_path = store.write(audit.coalesce(1), "load_audit")
-        store.commit(
-            {
-                "fact_tickets": TableChange("append", fact_path),
-                "load_rejects": TableChange("append", reject_path),
-                "load_audit": TableChange("append", audit_path),
-            },
-            {"file": file_name, "step": "facts"},
-        )
+        _append_facts(wh, state, batch, staged, files, stop)
     finally:
         staged.unpersist()
 
 
+def _append_facts(wh, state, batch, staged, files, stop):
+    store = wh.store
+    ready = factable(staged)
+    stored_summons = wh.table("fact_tickets", state).select("summons_number")
+    # A summons becomes a fact in the first of these files where it is fact-ready, unless already stored.
+    firsts = ready.groupBy("summons_number").agg(F.min(FILE).alias("_first_fact_file"))
+    fresh = firsts.join(stored_summons, "summons_number", "left_anti")
+    flagged = ready.join(fresh, "summons_number", "left").withColumn(
+        "_added", F.coalesce(F.col(FILE) == F.col("_first_fact_file"), F.lit(False))
+    )
+    new_rows = flagged.where("_added")
+    facts = resolve_facts(
+        new_rows,
+        wh.table(VEHICLE.name, state),
+        wh.table(TIME.name, state),
+        wh.table(VIOLATION.name, state),
+        wh.table(ISSUER.name, state),
+    )
+    fact_path = store.write(facts, "fact_tickets", ("year", "month"))
+    if stop == "during_facts":
+        raise LoadInterrupted(f"stopped while writing the facts of {files}")
+
+    distinct = batch.select(FILE, *TICKET_FIELDS).distinct().withColumn("reason", reject_reason())
+    rejects = distinct.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    reject_path = store.write(rejects, "load_rejects")
+
+    raw_counts = batch.groupBy(FILE).agg(F.count(F.lit(1)).alias("raw_rows"))
+    distinct_counts = distinct.groupBy(FILE).agg(
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count(F.when(F.col("reason") == "bad_time", 1)).alias("bad_time"),
+        F.count(F.when(F.col("reason") == "missing_key", 1)).alias("missing_key"),
+    )
+    fact_counts = flagged.groupBy(FILE).agg(
+        F.count(F.when(~F.col("_added"), 1)).alias("already_stored"),
+        F.count(F.when(F.col("_added"), 1)).alias("facts_added"),
+    )
+    audit = (
+        raw_counts.join(distinct_counts, FILE, "left")
+        .join(fact_counts, FILE, "left")
+        .select(FILE, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in AUDIT_COLUMNS[1:]])
+    )
+    audit_path = store.write(audit.coalesce(1), "load_audit")
+    store.commit(
+        {
+            "fact_tickets": TableChange("append", fact_path),
+            "load_rejects": TableChange("append", reject_path),
+            "load_audit": TableChange("append", audit_path),
+        },
+        {"files": list(files), "step": "facts"},
+    )
+
+
 def source_files(raw: DataFrame) -> list[str]:
-    """The weekly file names of a ticket table in name order (one value per file, so bounded and small)."""
-    return sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    """The weekly file names of a ticket table in name order (one value per file, so few)."""
+    return sorted(r[0] for r in raw.select(FILE).distinct().collect())
 
 
 def run_incremental(
@@ -158,64 +213,80 @@ def run_incremental(
     lookup: DataFrame,
     files: Sequence[str] | None = None,
     stops: dict[str, str] | None = None,
+    one_at_a_time: bool = False,
 ) -> None:
-    """Apply files in name order, skipping those already applied; the first file of an empty warehouse seeds.
+    """Bring the warehouse up to date with `files`, skipping those already applied.
 
-    After a stop, calling this again resumes from the interrupted file.
+    The first file of an empty warehouse seeds it. Pending files are applied as one run (the same result as
+    one at a time), or one by one with `one_at_a_time`. A file named in `stops` is interrupted there; calling
+    this again resumes from the interrupted file.
     """
-    files = list(files) if files is not None else source_files(raw)
+    files = sorted(files) if files is not None else source_files(raw)
     done = set(wh.applied_files())
+    pending = [f for f in files if f not in done]
     stops = dict(stops or {})
-    for name in files:
-        if name in done:
-            continue
-        seed = not done and not wh.store.state().segments.get("fact_tickets") and name == files[0]
-        apply_file(wh, raw.where(F.col("source_file") == name), lookup, name, seed=seed, stop=stops.pop(name, None))
-        done.add(name)
+    if not pending:
+        return
+    if not done:
+        first = pending.pop(0)
+        apply_files(wh, raw, lookup, [first], seed=True, stop=stops.pop(first, None))
+    while pending:
+        if one_at_a_time:
+            run = [pending.pop(0)]
+        else:
+            # Apply up to and including the next file that has a planned stop, as one run.
+            cut = next((i for i, f in enumerate(pending) if f in stops), len(pending) - 1)
+            run, pending = pending[: cut + 1], pending[cut + 1:]
+        stop = next((stops.pop(f) for f in run if f in stops), None)
+        if stop and len(run) > 1:
+            apply_files(wh, raw, lookup, run[:-1])
+            run = run[-1:]
+        apply_files(wh, raw, lookup, run, stop=stop)
 
 
 def new_warehouse(spark: SparkSession) -> TicketWarehouse:
     return TicketWarehouse(spark, scratch_path(spark, "warehouse"))
 
 
+def _inputs(spark: SparkSession, data_dir: str):
+    return read_tickets(spark, data_dir), checked_fines(read_fines(spark, data_dir))
+
+
 def initial_load(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Seed a warehouse from the first weekly file (smallest name) and return the fact table as written."""
     wh = TicketWarehouse(spark, warehouse_root) if warehouse_root else new_warehouse(spark)
-    raw = read_tickets(spark, data_dir)
-    lookup = checked_fines(read_fines(spark, data_dir))
-    first = raw.agg(F.min("source_file")).first()[0]
-    apply_file(wh, raw.where(F.col("source_file") == first), lookup, first, seed=True)
+    raw, lookup = _inputs(spark, data_dir)
+    first = raw.agg(F.min(FILE)).first()[0]
+    apply_files(wh, raw, lookup, [first], seed=True)
     return wh.facts()
 
 
 def incremental_load(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Apply every weekly file in name order (the first seeds) and return the final fact table."""
     wh = TicketWarehouse(spark, warehouse_root) if warehouse_root else new_warehouse(spark)
-    raw = read_tickets(spark, data_dir)
-    run_incremental(wh, raw, checked_fines(read_fines(spark, data_dir)))
+    raw, lookup = _inputs(spark, data_dir)
+    run_incremental(wh, raw, lookup)
     return wh.facts()
 
 
 def replay_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full incremental run, then the last file applied a second time; the fact table afterwards."""
     wh = new_warehouse(spark)
-    raw = read_tickets(spark, data_dir)
-    lookup = checked_fines(read_fines(spark, data_dir))
+    raw, lookup = _inputs(spark, data_dir)
     files = source_files(raw)
     run_incremental(wh, raw, lookup, files)
-    apply_file(wh, raw.where(F.col("source_file") == files[-1]), lookup, files[-1])
+    apply_files(wh, raw, lookup, files[-1:])
     return wh.facts()
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An incremental run stopped once after a file's dimensions and once while writing a file's facts,
-    restarted each time; the final fact table."""
+    """An incremental run stopped once after a file's dimensions and once while a file's facts were being
+    written, restarted each time from the interrupted file; the final fact table."""
     wh = new_warehouse(spark)
-    raw = read_tickets(spark, data_dir)
-    lookup = checked_fines(read_fines(spark, data_dir))
+    raw, lookup = _inputs(spark, data_dir)
     files = source_files(raw)
-    planned = {files[len(files) // 3]: "after_dimensions", files[(2 * len(files)) // 3]: "during_facts"}
-    for name, where in planned.items():
+    planned = [(files[len(files) // 3], "after_dimensions"), (files[(2 * len(files)) // 3], "during_facts")]
+    for name, where in planned:
         try:
             run_incremental(wh, raw, lookup, files, stops={name: where})
         except LoadInterrupted:
@@ -224,6 +295,9 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.facts()
 
 
-def load_reconciliation_from_audit(wh: TicketWarehouse) -> DataFrame:
-    """The reconciliation rows the loads wrote, one per applied file."""
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weekly file of an incremental run: raw, distinct, rejected, already stored and added tickets."""
+    wh = new_warehouse(spark)
+    raw, lookup = _inputs(spark, data_dir)
+    run_incremental(wh, raw, lookup)
     return wh.table("load_audit").select(*AUDIT_COLUMNS)

@@ -107,7 +107,12 @@ class Store:
         paths = st.segments.get(table, [])
         if not paths:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(*paths)
+        # Segments are read one by one: an empty partitioned segment has no partition folders, and Spark
+        # refuses to infer partitions across paths of different depth.
+        parts = [self.spark.read.schema(schema).parquet(p) for p in paths]
+        df = parts[0]
+        for part in parts[1:]:
+            df = df.unionByName(part)
         return df.select(*[df[f.name] for f in schema.fields])
 
     def write(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
