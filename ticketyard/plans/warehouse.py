@@ -168,14 +168,8 @@ def _append_facts(wh, state, batch, staged, files, stop):
         wh.table(VIOLATION.name, state),
         wh.table(ISSUER.name, state),
     )
-    fact_path = store.write(facts, "fact_tickets", ("year", "month"))
-    if stop == "during_facts":
-        raise LoadInterrupted(f"stopped while writing the facts of {files}")
-
     distinct = batch.select(FILE, *TICKET_FIELDS).distinct().withColumn("reason", reject_reason())
     rejects = distinct.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-    reject_path = store.write(rejects, "load_rejects")
-
     raw_counts = batch.groupBy(FILE).agg(F.count(F.lit(1)).alias("raw_rows"))
     distinct_counts = distinct.groupBy(FILE).agg(
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -191,7 +185,14 @@ def _append_facts(wh, state, batch, staged, files, stop):
         .join(fact_counts, FILE, "left")
         .select(FILE, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in AUDIT_COLUMNS[1:]])
     )
-    audit_path = store.write(audit.coalesce(1), "load_audit")
+    # The three segments are independent; none is visible before the commit below.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        fact_job = pool.submit(store.write, facts, "fact_tickets", ("year", "month"))
+        reject_job = pool.submit(store.write, rejects, "load_rejects")
+        audit_job = pool.submit(store.write, audit.coalesce(1), "load_audit")
+        fact_path, reject_path, audit_path = fact_job.result(), reject_job.result(), audit_job.result()
+    if stop == "during_facts":
+        raise LoadInterrupted(f"stopped while writing the facts of {files}")
     store.commit(
         {
             "fact_tickets": TableChange("append", fact_path),

@@ -44,10 +44,14 @@ class Store:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(self._conf)
         self._IOUtils = jvm.org.apache.commons.io.IOUtils
+        # Log records never change once published, so parsed records are kept and only new ones are read.
+        self._records: dict[str, dict] = {}
 
     # -- paths -----------------------------------------------------------------------------------------
     def new_segment(self, table: str) -> str:
-        return f"{self.root}/{table}/{uuid.uuid4().hex}"
+        # Segment folders look like a partition level, so all segments of a table are one scan under the
+        # table folder (Spark discovers partitions below a single base path only).
+        return f"{self.root}/{table}/segment={uuid.uuid4().hex}"
 
     def _log_dir(self) -> str:
         return f"{self.root}/_log"
@@ -62,11 +66,13 @@ class Store:
             s.getPath().getName() for s in self._fs.listStatus(log_dir) if s.getPath().getName().endswith(".json")
         )
         for name in names:
-            stream = self._fs.open(self._Path(f"{self._log_dir()}/{name}"))
-            try:
-                record = json.loads(self._IOUtils.toString(stream, "UTF-8"))
-            finally:
-                stream.close()
+            if name not in self._records:
+                stream = self._fs.open(self._Path(f"{self._log_dir()}/{name}"))
+                try:
+                    self._records[name] = json.loads(self._IOUtils.toString(stream, "UTF-8"))
+                finally:
+                    stream.close()
+            record = self._records[name]
             st.records.append(record)
             if record.get("reset"):
                 st.segments = {}
@@ -84,7 +90,7 @@ class Store:
         record = {
             "seq": seq,
             "reset": reset,
-            "changes": {t: {"mode": c.mode, "path": c.path} for t, c in changes.items()},
+            "changes": {t: {"mode": c.mode, "path": c.path} for t, c in changes.items() if c.path},
             "note": dict(note or {}),
         }
         self._fs.mkdirs(self._Path(self._log_dir()))
@@ -107,19 +113,20 @@ class Store:
         paths = st.segments.get(table, [])
         if not paths:
             return self.spark.createDataFrame([], schema)
-        # Segments are read one by one: an empty partitioned segment has no partition folders, and Spark
-        # refuses to infer partitions across paths of different depth.
-        parts = [self.spark.read.schema(schema).parquet(p) for p in paths]
-        df = parts[0]
-        for part in parts[1:]:
-            df = df.unionByName(part)
+        df = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
         return df.select(*[df[f.name] for f in schema.fields])
 
-    def write(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
-        """Write a new segment of `table` and return its path; nothing is published until :meth:`commit`."""
+    def write(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str | None:
+        """Write a new segment of `table` and return its path; nothing is published until :meth:`commit`.
+
+        A partitioned segment without rows holds no partition folders, only a schema file, and would break
+        partition discovery across segments; it is not returned (None), so it is never published.
+        """
         path = self.new_segment(table)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if partition_by and not any(s.isDirectory() for s in self._fs.listStatus(self._Path(path))):
+            return None
         return path
