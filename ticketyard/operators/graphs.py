@@ -32,3 +32,31 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         labels = updated.drop("_changed")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
+
+
+def one_substitution_clusters(plates: DataFrame) -> DataFrame:
+    """Clusters of distinct `plate` texts linked when of equal length and different in exactly one position.
+
+    Links are found without comparing pairs: each plate emits one pattern per position with that character
+    masked, and plates sharing a pattern differ exactly there. Each pattern group is linked as a star to its
+    smallest plate, which keeps every component connected without emitting all pairs of a group.
+    Returns `(plate, cluster_id, cluster_size)` for clusters of two or more; `cluster_id` is the least plate.
+    """
+    positions = F.sequence(F.lit(1), F.length("plate"))
+    masked = plates.select("plate", F.explode(positions).alias("pos")).select(
+        "plate",
+        F.concat(F.length("plate").cast("string"), F.lit(":"), F.col("pos").cast("string"), F.lit(":"),
+                 F.overlay(F.col("plate"), F.lit("\u0000"), F.col("pos"), F.lit(1))).alias("pattern"),
+    )
+    centres = masked.groupBy("pattern").agg(F.min("plate").alias("centre"), F.count(F.lit(1)).alias("_n")).where(
+        F.col("_n") > 1
+    )
+    edges = masked.join(centres, "pattern").where(F.col("plate") != F.col("centre")).select(
+        F.col("plate").alias("src"), F.col("centre").alias("dst")
+    )
+    linked = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+    comps = connected_components(linked, edges)
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comps.join(sizes, "component").select(
+        F.col("id").alias("plate"), F.col("component").alias("cluster_id"), F.col("cluster_size").cast("long")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ticketyard.functions.text import plate_key
 from ticketyard.functions.timeparse import event_time
-from ticketyard.operators.graphs import connected_components
+from ticketyard.operators.graphs import one_substitution_clusters
 from ticketyard.operators.sketches import bernoulli_keep, frequent_items
 from ticketyard.operators.staging import stage_tickets
 from ticketyard.plans.common import STAGED_TICKETS_SQL, fines_lookup, staged
@@ -71,24 +71,7 @@ def plate_typo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     plates = (
         staged(spark, data_dir).select(plate_key("plate_id").alias("plate")).where(F.col("plate").isNotNull()).distinct()
     )
-    positions = F.sequence(F.lit(1), F.length("plate"))
-    masked = plates.select("plate", F.explode(positions).alias("pos")).select(
-        "plate",
-        F.concat(F.length("plate").cast("string"), F.lit(":"), F.col("pos").cast("string"), F.lit(":"),
-                 F.overlay(F.col("plate"), F.lit("\u0000"), F.col("pos"), F.lit(1))).alias("pattern"),
-    )
-    centres = masked.groupBy("pattern").agg(F.min("plate").alias("centre"), F.count(F.lit(1)).alias("_n")).where(
-        F.col("_n") > 1
-    )
-    edges = masked.join(centres, "pattern").where(F.col("plate") != F.col("centre")).select(
-        F.col("plate").alias("src"), F.col("centre").alias("dst")
-    )
-    linked = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-    comps = connected_components(linked, edges)
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comps.join(sizes, "component").select(
-        F.col("id").alias("plate"), F.col("component").alias("cluster_id"), F.col("cluster_size").cast("long")
-    )
+    return one_substitution_clusters(plates)
 
 
 def issuer_anomaly_days(spark: SparkSession, data_dir: str, min_days: int = 10, sigmas: float = 3.0) -> DataFrame:
