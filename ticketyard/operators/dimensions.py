@@ -182,25 +182,33 @@ def merge_batches(stored: DataFrame, changes: DataFrame, spec: DimensionSpec, ba
 
     Returns the kept-or-updated stored members (with their keys) and the new members still to be numbered,
     each new member tagged with the first file that contained it.
+
+    The stored side is only probed, never shuffled for a small batch: stored members are left-joined to the
+    batch changes, and the batch keys already stored are found by a semi join of the stored keys against the
+    batch. Adaptive execution broadcasts the batch side of both joins when its run-time size allows.
     """
     s = stored.alias("s")
     b = changes.withColumn("_in_batch", F.lit(True)).alias("b")
-    joined = s.join(b, null_safe_match(s, b, spec.key, "s", "b"), "full_outer")
-    stored_present = F.col(f"s.{spec.sk}").isNotNull()
+    joined = s.join(b, null_safe_match(s, b, spec.key, "s", "b"), "left")
     in_batch = F.col("b._in_batch").isNotNull()
-    cols = [F.when(stored_present, F.col(f"s.{k}")).otherwise(F.col(f"b.{k}")).alias(k) for k in spec.key]
+    cols = [F.col(f"s.{spec.sk}"), *[F.col(f"s.{k}").alias(k) for k in spec.key]]
     for a in spec.attributes:
         if a in spec.fixed:
-            cols.append(F.when(stored_present, F.col(f"s.{a}")).otherwise(F.col(f"b.{a}")).alias(a))
+            cols.append(F.col(f"s.{a}").alias(a))
         else:
             cols.append(F.when(in_batch, F.col(f"b.{a}")).otherwise(F.col(f"s.{a}")).alias(a))
-    merged = joined.select(F.col(f"s.{spec.sk}").alias(spec.sk), *cols, F.col("b._first_file").alias("_first_file"))
-    existing = merged.where(F.col(spec.sk).isNotNull()).select(*spec.stored_columns)
-    new = merged.where(F.col(spec.sk).isNull()).drop(spec.sk)
+    existing = joined.select(*cols).select(*spec.stored_columns)
+    bk = changes.select(*spec.key).alias("bk")
+    sk = stored.select(*spec.key).alias("sk")
+    known = sk.join(bk, null_safe_match(sk, bk, spec.key, "sk", "bk"), "left_semi")
+    c = changes.alias("c")
+    kn = known.alias("kn")
+    new = c.join(kn, null_safe_match(c, kn, spec.key, "c", "kn"), "left_anti")
     return existing, new
 
 
 def unseen_times(stored: DataFrame, staged_by_file: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Event minutes of the batch files that are not stored, with the first file containing each."""
     firsts = staged_by_file.groupBy("event_time").agg(F.min(file_col).alias("_first_file"))
-    return firsts.join(stored.select("event_time"), "event_time", "left_anti")
+    known = stored.select("event_time").join(firsts.select("event_time"), "event_time", "left_semi")
+    return firsts.join(known, "event_time", "left_anti")

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketyard.functions.money import sum_cents
+from ticketyard.functions.money import cents, sum_cents
 from ticketyard.functions.text import street_key
-from ticketyard.operators.dimensions import ISSUER, VEHICLE, candidates, null_safe_match
+from ticketyard.operators.dimensions import ISSUER, VEHICLE
 from ticketyard.operators.staging import has_complete_keys
 from ticketyard.plans.common import FACT_ROWS_SQL, STAGED_TICKETS_SQL, fact_rows, pick_sql, staged, ticket_totals
-from ticketyard.schema import MONEY
+from ticketyard.schema import MONEY, TICKET_FIELDS
 
 _TOTALS_SQL = """COUNT(*) AS tickets, COUNT(fine_amount) AS priced_tickets,
        CAST(COALESCE(SUM(CAST(fine_amount AS DECIMAL(18,2))), 0) AS DECIMAL(18,2)) AS total_fines"""
@@ -200,22 +200,22 @@ def total_fines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_member_attribute(spark: SparkSession, data_dir: str, spec, attribute: str) -> DataFrame:
-    st = staged(spark, data_dir)
-    members = candidates(st, spec).select(*spec.key, attribute)
-    per_key = (
-        st.where(has_complete_keys())
-        .groupBy(*spec.key)
-        .agg(
-            F.count(F.lit(1)).alias("tickets"),
-            F.count("fine_amount").alias("priced_tickets"),
-            sum_cents("fine_amount").alias("total_fines"),
-        )
-    )
-    joined = per_key.join(members, list(spec.key), "inner")
-    return joined.groupBy(attribute).agg(
+    """Fact totals per attribute value of the facts' members, from one grouped pass over staged rows.
+
+    Per natural key, one aggregate both picks the member's representative row (over every staged row of the
+    key) and totals the key's fact-ready rows; the second aggregate then folds keys into attribute values.
+    """
+    ready = has_complete_keys()
+    per_key = staged(spark, data_dir).groupBy(*spec.key).agg(
+        F.max(F.struct(*spec.rank(), *[F.col(c) for c in TICKET_FIELDS])).alias("_member"),
+        F.count(F.when(ready, 1)).alias("tickets"),
+        F.count(F.when(ready, F.col("fine_amount"))).alias("priced_tickets"),
+        F.sum(F.when(ready, cents("fine_amount"))).alias("total_fines"),
+    ).where(F.col("tickets") > 0)
+    return per_key.groupBy(F.col(f"_member.{attribute}").alias(attribute)).agg(
         F.sum("tickets").cast("long").alias("tickets"),
         F.sum("priced_tickets").cast("long").alias("priced_tickets"),
-        F.sum("total_fines").cast(MONEY).alias("total_fines"),
+        F.coalesce(F.sum("total_fines"), F.lit(0)).cast(MONEY).alias("total_fines"),
     )
 
 

@@ -7,6 +7,8 @@ fact table by year and month, which lets reports on a period read only that peri
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,10 +80,12 @@ def fact_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     The staged rows feed five plans (four dimensions and the facts), so they are persisted once.
     """
     st = staged(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    dims = {}
-    for spec in (VEHICLE, TIME, VIOLATION, ISSUER):
-        dims[spec.name] = write_table(spark, build_dimension(st, spec), spec.name, dimension_schema(spec),
-                                      spec.partition_by)
+    specs = (VEHICLE, TIME, VIOLATION, ISSUER)
+    # The four dimension jobs are independent; running them side by side keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        jobs = {spec.name: pool.submit(write_table, spark, build_dimension(st, spec), spec.name,
+                                       dimension_schema(spec), spec.partition_by) for spec in specs}
+        dims = {name: job.result() for name, job in jobs.items()}
     facts = resolve_facts(factable(st), dims["dim_vehicle"], dims["dim_time"], dims["dim_violation"],
                           dims["dim_issuer"])
     out = write_table(spark, facts, "fact_tickets", FACT_SCHEMA, ("year", "month"))

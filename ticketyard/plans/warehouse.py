@@ -156,7 +156,10 @@ def _append_facts(wh, state, batch, staged, files, stop):
     stored_summons = wh.table("fact_tickets", state).select("summons_number")
     # A summons becomes a fact in the first of these files where it is fact-ready, unless already stored.
     firsts = ready.groupBy("summons_number").agg(F.min(FILE).alias("_first_fact_file"))
-    fresh = firsts.join(stored_summons, "summons_number", "left_anti")
+    # The stored facts are probed with the batch's summons numbers (broadcast when small), so the history is
+    # scanned for one column and never shuffled; only the few hits meet the batch again.
+    known = stored_summons.join(firsts.select("summons_number"), "summons_number", "left_semi").distinct()
+    fresh = firsts.join(known, "summons_number", "left_anti")
     flagged = ready.join(fresh, "summons_number", "left").withColumn(
         "_added", F.coalesce(F.col(FILE) == F.col("_first_fact_file"), F.lit(False))
     )
@@ -249,14 +252,15 @@ def new_warehouse(spark: SparkSession) -> TicketWarehouse:
     return TicketWarehouse(spark, scratch_path(spark, "warehouse"))
 
 
-def _inputs(spark: SparkSession, data_dir: str):
+def read_inputs(spark: SparkSession, data_dir: str):
+    """The raw ticket table and the checked fine lookup of a data folder."""
     return read_tickets(spark, data_dir), checked_fines(read_fines(spark, data_dir))
 
 
 def initial_load(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Seed a warehouse from the first weekly file (smallest name) and return the fact table as written."""
     wh = TicketWarehouse(spark, warehouse_root) if warehouse_root else new_warehouse(spark)
-    raw, lookup = _inputs(spark, data_dir)
+    raw, lookup = read_inputs(spark, data_dir)
     first = raw.agg(F.min(FILE)).first()[0]
     apply_files(wh, raw, lookup, [first], seed=True)
     return wh.facts()
@@ -265,7 +269,7 @@ def initial_load(spark: SparkSession, data_dir: str, warehouse_root: str | None
 def incremental_load(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Apply every weekly file in name order (the first seeds) and return the final fact table."""
     wh = TicketWarehouse(spark, warehouse_root) if warehouse_root else new_warehouse(spark)
-    raw, lookup = _inputs(spark, data_dir)
+    raw, lookup = read_inputs(spark, data_dir)
     run_incremental(wh, raw, lookup)
     return wh.facts()
 
@@ -273,7 +277,7 @@ def incremental_load(spark: SparkSession, data_dir: str, warehouse_root: str | N
 def replay_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full incremental run, then the last file applied a second time; the fact table afterwards."""
     wh = new_warehouse(spark)
-    raw, lookup = _inputs(spark, data_dir)
+    raw, lookup = read_inputs(spark, data_dir)
     files = source_files(raw)
     run_incremental(wh, raw, lookup, files)
     apply_files(wh, raw, lookup, files[-1:])
@@ -284,7 +288,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """An incremental run stopped once after a file's dimensions and once while a file's facts were being
     written, restarted each time from the interrupted file; the final fact table."""
     wh = new_warehouse(spark)
-    raw, lookup = _inputs(spark, data_dir)
+    raw, lookup = read_inputs(spark, data_dir)
     files = source_files(raw)
     planned = [(files[len(files) // 3], "after_dimensions"), (files[(2 * len(files)) // 3], "during_facts")]
     for name, where in planned:
@@ -299,6 +303,6 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per weekly file of an incremental run: raw, distinct, rejected, already stored and added tickets."""
     wh = new_warehouse(spark)
-    raw, lookup = _inputs(spark, data_dir)
+    raw, lookup = read_inputs(spark, data_dir)
     run_incremental(wh, raw, lookup)
     return wh.table("load_audit").select(*AUDIT_COLUMNS)
