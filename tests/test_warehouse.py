@@ -144,3 +144,16 @@ def test_reconciliation_law(spark, odd_inputs):
     distinct_summons = wh.facts().select("summons_number").distinct().count()
     per_file = wh.facts().groupBy("summons_number").agg(F.count(F.lit(1)).alias("n"))
     assert per_file.count() == distinct_summons
+
+
+def test_closed_form_dimensions_equal_the_load(spark, odd):
+    from ticketyard.plans import batches
+
+    wh = w.new_warehouse(spark)
+    raw, lookup = w.read_inputs(spark, odd)
+    w.run_incremental(wh, raw, lookup)
+    for spec in (VEHICLE, VIOLATION, ISSUER):
+        closed = batches.merged_dimension(spark, odd, spec)
+        assert sorted(map(tuple, closed.collect()), key=str) == sorted(map(tuple, wh.dimension(spec).collect()), key=str)
+    closed_time = batches.merge_time_closed_form(spark, odd)
+    assert sorted(map(tuple, closed_time.collect())) == sorted(map(tuple, wh.dimension(TIME).collect()))

@@ -105,26 +105,40 @@ def merged_dimension(spark: SparkSession, data_dir: str, spec: DimensionSpec) ->
     return dense_keys(changes, spec.key, spec.sk, groups=["_first_file"]).select(*spec.stored_columns)
 
 
+def merge_time_closed_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time dimension after all files, from first appearances alone (no warehouse)."""
+    firsts = staged_per_file(spark, data_dir).groupBy("event_time").agg(F.min(FILE).alias("_first_file"))
+    numbered = dense_keys(firsts, TIME.key, TIME.sk, groups=["_first_file"])
+    return time_members(numbered.select(TIME.sk, "event_time")).select(*TIME.stored_columns)
+
+
+def _after_incremental_load(spark: SparkSession, data_dir: str, spec: DimensionSpec) -> DataFrame:
+    from ticketyard.plans.warehouse import new_warehouse, read_inputs, run_incremental
+
+    wh = new_warehouse(spark)
+    raw, lookup = read_inputs(spark, data_dir)
+    run_incremental(wh, raw, lookup)
+    return wh.dimension(spec)
+
+
 def merge_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicles after all files: attributes of the last file containing each, keys by first appearance."""
-    return merged_dimension(spark, data_dir, VEHICLE)
+    """The stored vehicle dimension after every weekly file is merged: last file's values, first file's key."""
+    return _after_incremental_load(spark, data_dir, VEHICLE)
 
 
 def merge_violation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations after all files: each file's shortest-description candidate overwrites the stored member."""
-    return merged_dimension(spark, data_dir, VIOLATION)
+    """The stored violation dimension after every weekly file's shortest-description candidate is merged."""
+    return _after_incremental_load(spark, data_dir, VIOLATION)
 
 
 def merge_issuer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Issuers after all files: command and squad from the last file, agency from the first."""
-    return merged_dimension(spark, data_dir, ISSUER)
+    """The stored issuer dimension: command and squad from the last file, agency as first stored."""
+    return _after_incremental_load(spark, data_dir, ISSUER)
 
 
 def merge_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event minutes of all files, each keyed in the file where it first appeared."""
-    firsts = staged_per_file(spark, data_dir).groupBy("event_time").agg(F.min(FILE).alias("_first_file"))
-    numbered = dense_keys(firsts, TIME.key, TIME.sk, groups=["_first_file"])
-    return time_members(numbered.select(TIME.sk, "event_time")).select(*TIME.stored_columns)
+    """The stored time dimension, appended file by file (partitioned by year) without renumbering."""
+    return _after_incremental_load(spark, data_dir, TIME)
 
 
 def unseen_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,7 +144,9 @@ def payment_propensity_model(
     Features come from the ticket only (plate kind and type, state, agency, code, body type, weekday, hour, fine,
     vehicle age); payments only give the label. Training and scoring are distributed Spark ML stages.
     """
-    data = paid_ticket_features(spark, data_dir).persist()
+    # Not persisted here: logistic regression caches its own training instances, and the scored rows are
+    # computed once by whoever consumes the result.
+    data = paid_ticket_features(spark, data_dir)
     cutoff = F.to_timestamp_ntz(F.lit(f"{train_before} 00:00:00"))
     until = F.to_timestamp_ntz(F.lit(f"{score_until} 00:00:00"))
     train = data.where(F.col("event_time") < cutoff)
