@@ -7,7 +7,6 @@ dimensions, its fine and its location details. Staged rows with a NULL key part
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ticketyard.operators.dimensions import ISSUER, TIME, VEHICLE, VIOLATION, DimensionSpec
 from ticketyard.operators.staging import has_complete_keys
