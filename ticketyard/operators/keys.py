@@ -23,8 +23,10 @@ from pyspark.sql import types as T
 
 from ticketyard.session import shared_dir
 
-# Buckets used to spread key assignment; part of the key function, so keep it fixed for a warehouse.
-KEY_BUCKETS = 64
+# Buckets used to spread key assignment. They bound the parallelism of the numbering window (one window
+# partition per bucket) and the size of the offset table (groups x buckets rows). Part of the key function,
+# so keep it fixed for the life of a warehouse.
+KEY_BUCKETS = 1024
 
 
 def _asc(cols: Sequence[str]) -> list[Column]:
