@@ -19,6 +19,7 @@ from ticketyard.operators.staging import reject_tickets as reject_rows
 from ticketyard.plans.common import staged
 from ticketyard.plans.tables import FACT_SCHEMA, REJECT_SCHEMA, dimension_schema
 from ticketyard.session import scratch_path
+from ticketyard.sources.store import cluster_for_write
 from ticketyard.sources.tables import read_tickets
 
 # Distinct raw tickets that cannot become facts, with the reason.
@@ -41,7 +42,7 @@ WHERE event_time IS NULL OR plate_id IS NULL OR plate_type IS NULL OR violation_
 def write_table(spark: SparkSession, df: DataFrame, name: str, schema, partition_by=()) -> DataFrame:
     """Write `df` as a new Parquet table under the shared folder and read it back with `schema`."""
     path = scratch_path(spark, name)
-    writer = df.write.mode("errorifexists")
+    writer = cluster_for_write(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

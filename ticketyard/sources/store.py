@@ -20,6 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def cluster_for_write(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Cluster rows by their output partition before a partitioned write, so each task writes few folders.
+
+    A `rebalance` hint, unlike `repartition`, lets adaptive execution split a hot partition (a busy month) over
+    several tasks and merge small ones, so the file count follows the data without a skewed write task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 @dataclass
 class TableChange:
     mode: str  # "replace" or "append"
@@ -123,7 +132,7 @@ class Store:
         partition discovery across segments; it is not returned (None), so it is never published.
         """
         path = self.new_segment(table)
-        writer = df.write.mode("errorifexists")
+        writer = cluster_for_write(df, partition_by).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
