@@ -157,3 +157,25 @@ def test_closed_form_dimensions_equal_the_load(spark, odd):
         assert sorted(map(tuple, closed.collect()), key=str) == sorted(map(tuple, wh.dimension(spec).collect()), key=str)
     closed_time = batches.merge_time_closed_form(spark, odd)
     assert sorted(map(tuple, closed_time.collect())) == sorted(map(tuple, wh.dimension(TIME).collect()))
+
+
+def test_compaction_keeps_rows_and_keys(spark, example):
+    raw, lookup = example
+    wh = w.new_warehouse(spark)
+    w.run_incremental(wh, raw, lookup, ["A", "B"], one_at_a_time=True)
+    before = _snapshot(wh)
+    assert len(wh.store.state().segments["fact_tickets"]) == 2
+    wh.compact("fact_tickets", ("year", "month"))
+    wh.compact("dim_time", TIME.partition_by)
+    assert len(wh.store.state().segments["fact_tickets"]) == 1
+    assert _snapshot(wh) == before
+    assert wh.applied_files() == ["A", "B"]
+
+
+def test_key_audit_finds_nothing_after_loads(spark, odd_inputs):
+    raw, lookup, files = odd_inputs
+    wh = w.new_warehouse(spark)
+    w.run_incremental(wh, raw, lookup, files)
+    w.apply_files(wh, raw, lookup, files[-1:])
+    audit = {r.rule: r.violations for r in w.key_audit(wh).collect()}
+    assert len(audit) == 12 and set(audit.values()) == {0}

@@ -80,6 +80,18 @@ class TicketWarehouse:
                 done.extend(note["files"])
         return done
 
+    def compact(self, name: str, partition_by: Sequence[str] = ()) -> None:
+        """Rewrite a table's published segments as one segment and publish it in their place.
+
+        Appends leave one segment per applied run; compaction keeps the file count per partition low. Rows and
+        keys are unchanged, and readers see either the old segments or the new one, never a mix.
+        """
+        state = self.store.state()
+        if len(state.segments.get(name, [])) <= 1:
+            return
+        path = self.store.write(self.table(name, state), name, partition_by)
+        self.store.commit({name: TableChange("replace", path)}, {"step": "compact", "table": name})
+
     def max_keys(self, state: LogState) -> dict[str, int]:
         """Largest surrogate key of each dimension, as recorded by the last dimension commit."""
         keys = {spec.name: 0 for spec in (*ATTRIBUTE_DIMENSIONS, TIME)}
@@ -306,3 +318,48 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, lookup = read_inputs(spark, data_dir)
     run_incremental(wh, raw, lookup)
     return wh.table("load_audit").select(*AUDIT_COLUMNS)
+
+
+def compact_fact_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An incremental run followed by compaction of the fact table and the time dimension; the fact table,
+    equal row for row to the uncompacted one."""
+    wh = new_warehouse(spark)
+    raw, lookup = read_inputs(spark, data_dir)
+    run_incremental(wh, raw, lookup)
+    wh.compact("fact_tickets", ("year", "month"))
+    wh.compact(TIME.name, TIME.partition_by)
+    return wh.facts()
+
+
+def key_audit(wh: TicketWarehouse) -> DataFrame:
+    """Violations of the warehouse's key rules, one row per rule; every count is zero in a sound warehouse.
+
+    Rules: each fact key names a member of its dimension; no natural key has two members (NULL a value of its
+    own); no surrogate key is used twice.
+    """
+    spark = wh.spark
+    facts = wh.facts()
+    checks = []
+    for spec in (VEHICLE, TIME, VIOLATION, ISSUER):
+        dim = wh.dimension(spec)
+        orphans = facts.select(spec.sk).join(dim.select(spec.sk), spec.sk, "left_anti")
+        checks.append(orphans.agg(F.count(F.lit(1)).alias("violations"))
+                      .select(F.lit(f"fact {spec.sk} without member").alias("rule"), "violations"))
+        twice = dim.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        checks.append(twice.agg(F.count(F.lit(1)).alias("violations"))
+                      .select(F.lit(f"{spec.name} natural key with two members").alias("rule"), "violations"))
+        reused = dim.groupBy(spec.sk).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        checks.append(reused.agg(F.count(F.lit(1)).alias("violations"))
+                      .select(F.lit(f"{spec.name} surrogate key used twice").alias("rule"), "violations"))
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return out.select("rule", F.col("violations").cast("long"))
+
+
+def warehouse_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key rules checked on the warehouse left by an incremental run of every weekly file."""
+    wh = new_warehouse(spark)
+    raw, lookup = read_inputs(spark, data_dir)
+    run_incremental(wh, raw, lookup)
+    return key_audit(wh)
