@@ -4,6 +4,7 @@ from ticketyard.operators.keys import dense_keys, dense_keys_counted, number_in_
 
 
 def _members(spark, n=500):
+    # Made-up plate and plate-kind pairs, with NULL plates among them.
     rows = [(f"P{i % 97:03d}" if i % 13 else None, f"T{i % 7}") for i in range(n)]
     return spark.createDataFrame(rows, "plate string, kind string").distinct()
 

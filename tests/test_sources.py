@@ -32,6 +32,7 @@ def test_repair_header():
 
 
 def test_ticket_csv_round_trip(spark):
+    # Made-up tickets with padded text, commas, quotes and tabs, to survive the CSV layout.
     rows = [
         {"summons_number": 1, "violation_time": "0130", "street_name": "  BROADWAY,  ", "vehicle_year": 0,
          "violation_description": 'say "no", 21'},
@@ -65,6 +66,7 @@ def _write_text(spark, path, text):
 
 
 def test_fine_lookup_layout(spark):
+    # A made-up lookup in the published layout: padded header, bare carriage returns, no final line break.
     path = _scratch(spark, "fines")
     _write_text(spark, f"{path}/fines.csv", "CODE ,FINE_AMOUNT\r1,515.00\r12,0.00\r21,45.00")
     got = {r.code: r.fine_amount for r in csvfeed.read_fine_lookup(spark, path).collect()}

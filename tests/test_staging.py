@@ -7,6 +7,7 @@ from ticketyard.operators.picking import pick_per_key
 from ticketyard.operators.staging import checked_fines, dedup_ticket_rows, enrich_fines, reject_tickets, stage_tickets
 from ticketyard.functions.money import sum_cents
 
+# Made-up ticket fields shared by the rows of these tests.
 BASE = {"issue_date": "07/01/2025", "violation_time": "0930A", "plate_type": "PAS", "violation_precinct": 1,
         "issuer_code": 5, "issuer_precinct": 1, "source_file": "f1", "violation_code": 21}
 
