@@ -11,7 +11,8 @@ from ticketyard.functions.money import sum_cents
 from ticketyard.operators.facts import factable
 from ticketyard.operators.staging import checked_fines, stage_tickets
 from ticketyard.schema import TICKET_FIELDS
-from ticketyard.sources.tables import read_fines, read_tickets
+from ticketyard.plans.materialized import materialized
+from ticketyard.sources.tables import read_fines, read_tickets, table_path
 
 
 # The 43 ticket fields as a SQL select list, in file order.
@@ -57,8 +58,17 @@ def fines_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
-    """Staged rows of the whole ticket table as one load (or per group in `by`)."""
-    return stage_tickets(read_tickets(spark, data_dir), fines_lookup(spark, data_dir), by)
+    """Staged rows of the whole ticket table as one load (or per group in `by`).
+
+    The whole-load staging is materialized once per version of the input tables and shared by every job.
+    """
+    if by:
+        return stage_tickets(read_tickets(spark, data_dir), fines_lookup(spark, data_dir), by)
+    inputs = [table_path(data_dir, "parking_tickets"), table_path(data_dir, "fine_schedule")]
+    return materialized(
+        spark, "staged_tickets", inputs,
+        lambda: stage_tickets(read_tickets(spark, data_dir), fines_lookup(spark, data_dir)),
+    )
 
 
 def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
