@@ -233,19 +233,15 @@ def run_incremental(
 ) -> None:
     """Bring the warehouse up to date with `files`, skipping those already applied.
 
-    The first file of an empty warehouse seeds it. Pending files are applied as one run (the same result as
-    one at a time), or one by one with `one_at_a_time`. A file named in `stops` is interrupted there; calling
-    this again resumes from the interrupted file.
+    The first run on an empty warehouse seeds it (replacing every table). Pending files are applied as one run
+    (the same result as one at a time), or one by one with `one_at_a_time`. A file named in `stops` is
+    interrupted there; calling this again resumes from the interrupted file.
     """
     files = sorted(files) if files is not None else source_files(raw)
     done = set(wh.applied_files())
     pending = [f for f in files if f not in done]
     stops = dict(stops or {})
-    if not pending:
-        return
-    if not done:
-        first = pending.pop(0)
-        apply_files(wh, raw, lookup, [first], seed=True, stop=stops.pop(first, None))
+    seed = not done
     while pending:
         if one_at_a_time:
             run = [pending.pop(0)]
@@ -255,9 +251,11 @@ def run_incremental(
             run, pending = pending[: cut + 1], pending[cut + 1:]
         stop = next((stops.pop(f) for f in run if f in stops), None)
         if stop and len(run) > 1:
-            apply_files(wh, raw, lookup, run[:-1])
+            apply_files(wh, raw, lookup, run[:-1], seed=seed)
+            seed = False
             run = run[-1:]
-        apply_files(wh, raw, lookup, run, stop=stop)
+        apply_files(wh, raw, lookup, run, seed=seed, stop=stop)
+        seed = False
 
 
 def new_warehouse(spark: SparkSession) -> TicketWarehouse:
