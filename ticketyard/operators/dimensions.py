@@ -125,41 +125,6 @@ def null_safe_match(left: DataFrame, right: DataFrame, key: Sequence[str], lp: s
     return cond
 
 
-def merge_dimension(stored: DataFrame, batch: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Type 1 upsert of a batch's candidates into a stored dimension.
-
-    Members present in the batch take the batch's attribute values, NULLs included, except the spec's fixed
-    attributes; members absent from the batch stay as stored; new keys get surrogate keys above the stored
-    maximum. Keys are matched NULL-safely, so a NULL-key member is never added twice. Stored keys never change.
-    """
-    base = stored.agg(F.max(spec.sk)).first()[0] or 0
-    s = stored.alias("s")
-    b = batch.withColumn("_in_batch", F.lit(True)).alias("b")
-    joined = s.join(b, null_safe_match(s, b, spec.key, "s", "b"), "full_outer")
-    stored_present = F.col(f"s.{spec.sk}").isNotNull()
-    in_batch = F.col("b._in_batch").isNotNull()
-    cols = [F.when(stored_present, F.col(f"s.{k}")).otherwise(F.col(f"b.{k}")).alias(k) for k in spec.key]
-    for a in spec.attributes:
-        if a in spec.fixed:
-            cols.append(F.when(stored_present, F.col(f"s.{a}")).otherwise(F.col(f"b.{a}")).alias(a))
-        else:
-            cols.append(F.when(in_batch, F.col(f"b.{a}")).otherwise(F.col(f"s.{a}")).alias(a))
-    merged = joined.select(F.col(f"s.{spec.sk}").alias(spec.sk), *cols)
-    existing = merged.where(F.col(spec.sk).isNotNull())
-    new = merged.where(F.col(spec.sk).isNull()).drop(spec.sk)
-    numbered = dense_keys(new, spec.key, spec.sk, base=base)
-    return existing.select(*spec.stored_columns).unionByName(numbered.select(*spec.stored_columns))
-
-
-def append_new_members(stored: DataFrame, batch: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Insert-only merge: the batch members whose key is not stored, numbered above the stored maximum."""
-    base = stored.agg(F.max(spec.sk)).first()[0] or 0
-    b = batch.alias("b")
-    s = stored.select(*spec.key).alias("s")
-    new = b.join(s, null_safe_match(b, s, spec.key, "b", "s"), "left_anti")
-    return dense_keys(new, spec.key, spec.sk, base=base).select(*spec.stored_columns)
-
-
 def batch_changes(cands: DataFrame, spec: DimensionSpec, file_col: str = "source_file") -> DataFrame:
     """Fold per-file candidates (one row per file and key) into what applying the files in name order does.
 
