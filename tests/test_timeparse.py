@@ -50,3 +50,18 @@ def test_valid_issue_date(spark):
     df = spark.createDataFrame([("07/01/2025",), ("02/30/2025",), ("07/01/2025 12:00:00 AM",), (None,)], "d string")
     got = [r[0] for r in df.select(valid_issue_date(F.col("d"))).collect()]
     assert got == [dt.date(2025, 7, 1), None, None, None]
+
+
+def test_wall_clock_in_any_session_zone(spark):
+    from ticketyard.operators.dimensions import time_members
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 8 March 2026 does not exist in New York (clocks jump to 03:00); the wall time must survive.
+        df = spark.createDataFrame([("03/08/2026", "0230A")], "issue_date string, violation_time string")
+        row = time_members(df.select(event_time().alias("event_time"))).first()
+        assert row.event_time == T(2026, 3, 8, 2, 30)
+        assert (row.hour, row.day, row.weekday, row.weekofyear) == (2, 8, "Sunday", 10)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
