@@ -104,7 +104,9 @@ class TicketWarehouse:
 
 def _merge_attribute_dimension(wh, state, staged_by_file, spec, base):
     cands = candidates(staged_by_file, spec, by=[FILE])
-    existing, new = merge_batches(wh.table(spec.name, state), batch_changes(cands, spec), spec, base)
+    # The batch's changes (one row per key it touches) feed both the size count and the write.
+    changes = batch_changes(cands, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    existing, new = merge_batches(wh.table(spec.name, state), changes, spec, base)
     new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         numbered, added = dense_keys_counted(new, spec.key, spec.sk, base=base, groups=["_first_file"])
@@ -112,6 +114,7 @@ def _merge_attribute_dimension(wh, state, staged_by_file, spec, base):
         path = wh.store.write(merged, spec.name)
     finally:
         new.unpersist()
+        changes.unpersist()
     return spec.name, TableChange("replace", path), base + added
 
 
@@ -172,9 +175,10 @@ def _append_facts(wh, state, batch, staged, files, stop):
     # scanned for one column and never shuffled; only the few hits meet the batch again.
     known = stored_summons.join(firsts.select("summons_number"), "summons_number", "left_semi").distinct()
     fresh = firsts.join(known, "summons_number", "left_anti")
+    # Batch-sized intermediates used by two writes each (facts and audit; rejects and audit) are kept once.
     flagged = ready.join(fresh, "summons_number", "left").withColumn(
         "_added", F.coalesce(F.col(FILE) == F.col("_first_fact_file"), F.lit(False))
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     new_rows = flagged.where("_added")
     facts = resolve_facts(
         new_rows,
@@ -183,7 +187,10 @@ def _append_facts(wh, state, batch, staged, files, stop):
         wh.table(VIOLATION.name, state),
         wh.table(ISSUER.name, state),
     )
-    distinct = batch.select(FILE, *TICKET_FIELDS).distinct().withColumn("reason", reject_reason())
+    distinct = (
+        batch.select(FILE, *TICKET_FIELDS).distinct().withColumn("reason", reject_reason())
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     rejects = distinct.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
     raw_counts = batch.groupBy(FILE).agg(F.count(F.lit(1)).alias("raw_rows"))
     distinct_counts = distinct.groupBy(FILE).agg(
@@ -201,11 +208,15 @@ def _append_facts(wh, state, batch, staged, files, stop):
         .select(FILE, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in AUDIT_COLUMNS[1:]])
     )
     # The three segments are independent; none is visible before the commit below.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        fact_job = pool.submit(store.write, facts, "fact_tickets", ("year", "month"))
-        reject_job = pool.submit(store.write, rejects, "load_rejects")
-        audit_job = pool.submit(store.write, audit.coalesce(1), "load_audit")
-        fact_path, reject_path, audit_path = fact_job.result(), reject_job.result(), audit_job.result()
+    try:
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            fact_job = pool.submit(store.write, facts, "fact_tickets", ("year", "month"))
+            reject_job = pool.submit(store.write, rejects, "load_rejects")
+            audit_job = pool.submit(store.write, audit.coalesce(1), "load_audit")
+            fact_path, reject_path, audit_path = fact_job.result(), reject_job.result(), audit_job.result()
+    finally:
+        flagged.unpersist()
+        distinct.unpersist()
     if stop == "during_facts":
         raise LoadInterrupted(f"stopped while writing the facts of {files}")
     store.commit(
