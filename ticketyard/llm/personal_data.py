@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketyard.llm.secret_links import Span, listed
-from ticketyard.llm.tables import read_documents, text_bytes
+from ticketyard.llm.tables import read_documents, text_bytes, text_sample
 
 #: Documents that the trees learn from at most, by a fixed random order.
 SAMPLE_DOCUMENTS = 4000
@@ -186,8 +186,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     strict matches are reported. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sample = docs.where("text is not null").orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS)
-    model = trained([r["text"] for r in sample.select("text").collect()])
+    model = trained(sorted(r["text"] for r in text_sample(docs, SAMPLE_DOCUMENTS).select("text").collect()))
     schema = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
     return docs.mapInArrow(_scanned(model), schema)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketyard.session import scratch_path
 
@@ -22,3 +23,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def text_bytes(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; null counts as empty."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
+
+
+def text_sample(docs: DataFrame, most: int) -> DataFrame:
+    """At most `most` rows of `docs(doc_id, text)` with a text, by a fixed random order; only hashes are sorted."""
+    docs = docs.where("text is not null").withColumn("_order", F.xxhash64("doc_id", "text"))
+    last = docs.select("_order").orderBy("_order").limit(most).agg(F.max("_order")).first()[0]
+    return docs.where(F.col("_order") <= F.lit(last)).drop("_order").limit(most)
