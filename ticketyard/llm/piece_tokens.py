@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from ticketyard.llm.tables import read_documents, text_bytes
 
 SPACE = "▁"
-#: Parts that a worker remembers, and the longest that is merged in arrays and remembered.
-_REMEMBERED = 600_000
+#: Parts that a task remembers, and the longest that is merged in arrays and remembered.
+_REMEMBERED = 300_000
 _LONGEST_SHORT = 48
 _ROWS = 4096
 _NO_PAIR = np.iinfo(np.int32).max
@@ -152,6 +152,9 @@ class PieceCodec:
         joined = (b"".join([known.get(p) or self._merge(p) for p in parts]) for parts in split)
         return [np.frombuffer(begin + ids + end, "<u4") for ids in joined]
 
+    def forget(self) -> None:
+        self.known.clear()
+
     def decode(self, ids: np.ndarray) -> bytes:
         """UTF-8 text of the ids, without the space that encoding puts first."""
         table = self.bytes_of
@@ -160,7 +163,7 @@ class PieceCodec:
 
 @functools.lru_cache(maxsize=1)
 def _codec(model: bytes) -> PieceCodec:
-    """One codec per worker process: what it remembers serves all its tasks."""
+    """One codec per worker process; `forget` it after a task, or idle workers hold what it remembers."""
     return PieceCodec(model)
 
 
@@ -189,6 +192,7 @@ def _encoded(model: bytes, check: bool):
                         raise ValueError(f"encoding differs from the library's for {text[:200]!r}")
             columns = [batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+        codec.forget()
 
     return run
 
@@ -214,6 +218,7 @@ def _digests(model: bytes):
                 "doc_id": batch.column(0), "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
                 "ids_sha256": [sha(x.tobytes()) for x in ids], "decoded_sha256": [sha(codec.decode(x)) for x in ids],
             })
+        codec.forget()
 
     return run
 
