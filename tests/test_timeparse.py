@@ -65,3 +65,9 @@ def test_wall_clock_in_any_session_zone(spark):
         assert (row.hour, row.day, row.weekday, row.weekofyear) == (2, 8, "Sunday", 10)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_trailing_line_break_is_not_a_date(spark):
+    df = spark.createDataFrame([("01/02/2026\n", "0930A"), ("01/02/2026", "0930A")], "d string, t string")
+    read = [r[0] for r in df.select(event_time(F.col("d"), F.col("t"))).collect()]
+    assert read[0] is None and read[1] is not None

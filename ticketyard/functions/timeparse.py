@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-_CLOCK_PATTERN = r"^[0-9]{4}$"
+_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+_CLOCK_PATTERN = r"^[0-9]{4}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -80,7 +80,7 @@ def event_time_meridiem(
     """
     d = _col(issue_date)
     t = _col(violation_time)
-    shaped = t.rlike(r"^[0-9]{4}[AP]$")
+    shaped = t.rlike(r"^[0-9]{4}[AP]\z")
     hour12 = F.substring(t, 1, 2).try_cast("int")
     minute = F.substring(t, 3, 2).try_cast("int")
     usable = shaped & hour12.between(1, 12)
