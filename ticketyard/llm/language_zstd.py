@@ -17,32 +17,43 @@ from pyspark.sql import functions as F
 
 from ticketyard.llm.tables import read_documents, text_bytes
 
-#: The sample that dictionaries are made of: at most this many documents and bytes for each language.
+#: The sample that dictionaries are made of: at most this many different texts and bytes for each language.
 SAMPLE_DOCUMENTS = 400
-DICTIONARY_BYTES = 110_000
+DICTIONARY_BYTES = 60_000
 #: Compression level for texts up to SHORT_BYTES, whose sizes differ by few bytes, and for longer ones.
-LEVELS = (12, 3)
+LEVELS = (6, 4)
 SHORT_BYTES = 2500
 #: A prediction is reliable when the runner-up is larger by this share.
 LEAST_MARGIN = 0.01
 UNKNOWN = "und"
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+#: Small ASCII letters and all bytes of other characters stay; digits, signs and white space become spaces.
+_WORD_BYTES = bytes(b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
+_ASCII_LETTER = re.compile("[A-Za-z]")
 
 
-def _letters(text: str) -> str:
-    return _NO_LETTERS.sub(" ", text).strip().lower()
+def _letters(text: str) -> bytes:
+    """The text's words in lower case; nothing if it has no letter of any script."""
+    if not _ASCII_LETTER.search(text) and not any(map(str.isalpha, text)):
+        return b""
+    return b" ".join(text.lower().encode().translate(_WORD_BYTES).split())
 
 
 def language_dictionaries(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
-    """Dictionary content per language from `labelled(text, lang)`: a fixed random choice of its documents."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = labelled.where("lang is not null and text is not null").select("lang", "text").withColumn("_n", F.row_number().over(order))
-    found: dict[str, list[str]] = {}
-    for r in rows.where(F.col("_n") <= documents).orderBy("lang", "_n").collect():
-        found.setdefault(r["lang"], []).append(_letters(r["text"]))
-    shares = {lang: size // len(texts) for lang, texts in found.items()}
-    # Every sample text gives its share, so that no long text fills a dictionary alone.
-    return {lang: b" ".join(t.encode()[: max(200, shares[lang])] for t in texts)[:size] for lang, texts in found.items()}
+    """Dictionary content per language from `labelled(text, lang)`: a fixed random choice of its different texts.
+
+    Only hashes are sorted. Every chosen text gives an equal share from its beginning, so that no long text fills a
+    dictionary alone.
+    """
+    texts = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("_order"))
+    first = Window.partitionBy("lang").orderBy("_order")
+    chosen = texts.select("lang", "_order").distinct().withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= documents)
+    last = chosen.groupBy("lang").agg(F.max("_order").alias("_last"), F.greatest(F.lit(200), F.lit(size) / F.count("_n")).cast("int").alias("_share"))
+    # One row per language is broadcast. Signs and digits go later, so more than the share is fetched.
+    begins = texts.join(F.broadcast(last), "lang").where("_order <= _last").select("lang", "_order", "_share", F.expr("left(text, 4 * _share)").alias("text"))
+    found: dict[str, list[bytes]] = {}
+    for r in begins.groupBy("lang", "_order").agg(F.min("text").alias("text"), F.first("_share").alias("share")).orderBy("lang", "_order").collect():
+        found.setdefault(r["lang"], []).append(_letters(r["text"])[: r["share"]])
+    return {lang: b" ".join(parts)[:size] for lang, parts in found.items()}
 
 
 def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
@@ -57,7 +68,7 @@ def _predicted(dictionaries: dict[str, bytes]):
         for batch in batches:
             best, score, sure = [], [], []
             for text in text_bytes(batch.column("text")):
-                letters = _letters(text.decode()).encode()
+                letters = _letters(text.decode())
                 packers = short if len(letters) <= SHORT_BYTES else long
                 sizes = sorted((len(p.compress(letters)), lang) for lang, p in packers.items()) if letters else []
                 if not sizes:
