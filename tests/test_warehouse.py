@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from tests.conftest import fines, tickets
 from ticketyard.operators.dimensions import ISSUER, TIME, VEHICLE, VIOLATION
 from ticketyard.operators.staging import checked_fines
 from ticketyard.plans import warehouse as w
+from ticketyard.plans.reports import total_fines
+from ticketyard.sources.store import CommitConflict, TableChange
 from ticketyard.sources.tables import read_fines, read_tickets
 
 
@@ -179,3 +184,30 @@ def test_key_audit_finds_nothing_after_loads(spark, odd_inputs):
     w.apply_files(wh, raw, lookup, files[-1:])
     audit = {r.rule: r.violations for r in w.key_audit(wh).collect()}
     assert len(audit) == 12 and set(audit.values()) == {0}
+
+
+def test_compaction_never_drops_a_load_that_commits_meanwhile(spark, example, monkeypatch):
+    raw, lookup = example
+    wh = w.new_warehouse(spark)
+    w.run_incremental(wh, raw, lookup, ["A"])
+    other = w.TicketWarehouse(spark, wh.store.root)
+    state = wh.store.state()
+    path = wh.store.write(wh.table("fact_tickets", state), "fact_tickets", ("year", "month"))
+    w.run_incremental(other, raw, lookup, ["A", "B"])
+    loaded = _snapshot(other)
+    with pytest.raises(CommitConflict):
+        wh.store.commit({"fact_tickets": TableChange("replace", path)}, after=state)
+    assert _snapshot(wh) == loaded
+
+
+def test_reports_use_the_fines_of_now(spark, tmp_path):
+    # A made-up ticket; the schedule keeps its size and time when its amount changes.
+    row = {"summons_number": 1, "source_file": "A", "issue_date": "07/01/2025", "violation_time": "0900A", "violation_code": 21,
+           "plate_id": "P", "plate_type": "PAS", "violation_precinct": 1, "issuer_precinct": 1, "issuer_code": 1}
+    tickets(spark, [row]).write.parquet(f"{tmp_path}/parking_tickets.parquet")
+    totals = []
+    for amount in (45.0, 65.0):
+        pq.write_table(pa.table({"code": pa.array([21], pa.int32()), "fine_amount": [amount]}), tmp_path / "fine_schedule.parquet")
+        os.utime(tmp_path / "fine_schedule.parquet", (0, 0))
+        totals.append(float(total_fines(spark, str(tmp_path)).first()["total_fines"]))
+    assert totals == [45.0, 65.0]

@@ -52,25 +52,21 @@ def ticket_columns(raw: DataFrame, by: Sequence[str] = ()) -> list[Column]:
     return [F.col(c) for c in (*by, *TICKET_FIELDS)]
 
 
+def timed_tickets(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Staged rows without their fine: `by`, the 43 ticket fields, `event_time`, `year`, `month`."""
+    timed = raw.select(*ticket_columns(raw, by), event_time().alias("event_time")).where(
+        F.col("event_time").isNotNull()
+    )
+    return timed.distinct().withColumns({"year": F.year("event_time"), "month": F.month("event_time")})
+
+
 def stage_tickets(raw: DataFrame, lookup: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Staged rows of one load, or of each group named in `by` (such as `source_file`) staged on its own.
 
     Columns: `by`, the 43 ticket fields, `event_time`, `year`, `month`, `fine_amount`.
     `lookup` is the result of :func:`checked_fines`.
     """
-    timed = raw.select(*ticket_columns(raw, by), event_time().alias("event_time")).where(
-        F.col("event_time").isNotNull()
-    )
-    distinct = timed.distinct()
-    enriched = with_fine(distinct, lookup)
-    return enriched.select(
-        *by,
-        *TICKET_FIELDS,
-        "event_time",
-        F.year("event_time").alias("year"),
-        F.month("event_time").alias("month"),
-        "fine_amount",
-    )
+    return with_fine(timed_tickets(raw, by), lookup)
 
 
 def enrich_fines(raw: DataFrame, lookup: DataFrame) -> DataFrame:

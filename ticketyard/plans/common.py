@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketyard.functions.money import sum_cents
 from ticketyard.operators.facts import factable
-from ticketyard.operators.staging import checked_fines, stage_tickets
+from ticketyard.operators.staging import checked_fines, stage_tickets, timed_tickets, with_fine
 from ticketyard.schema import TICKET_FIELDS
 from ticketyard.plans.materialized import materialized
 from ticketyard.sources.tables import read_fines, read_tickets, table_path
@@ -60,15 +60,15 @@ def fines_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
     """Staged rows of the whole ticket table as one load (or per group in `by`).
 
-    The whole-load staging is materialized once per version of the input tables and shared by every job.
+    The whole-load staging is materialized once per version of the ticket table and shared by every job; fines are
+    joined as they are now.
     """
+    lookup = fines_lookup(spark, data_dir)
     if by:
-        return stage_tickets(read_tickets(spark, data_dir), fines_lookup(spark, data_dir), by)
-    inputs = [table_path(data_dir, "parking_tickets"), table_path(data_dir, "fine_schedule")]
-    return materialized(
-        spark, "staged_tickets", inputs,
-        lambda: stage_tickets(read_tickets(spark, data_dir), fines_lookup(spark, data_dir)),
-    )
+        return stage_tickets(read_tickets(spark, data_dir), lookup, by)
+    inputs = [table_path(data_dir, "parking_tickets")]
+    timed = materialized(spark, "timed_tickets", inputs, lambda: timed_tickets(read_tickets(spark, data_dir)))
+    return with_fine(timed, lookup)
 
 
 def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:

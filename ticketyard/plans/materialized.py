@@ -2,7 +2,7 @@
 
 Staging a whole load scans every column and shuffles every row for the whole-row de-duplication. The result is
 written once as Parquet, partitioned by year and month, under the shared folder; later jobs read only the
-columns they use and can prune months. The folder name is a fingerprint of the input files (path, size and
+columns they use and can prune months. Fines are not part of it: they change, and are joined on every read. The folder name is a fingerprint of the input files (path, size and
 modification time), so changed inputs get a new folder and a stale copy is never read. Publication is a rename
 of a finished folder; a writer that loses a race removes only the folder it wrote itself.
 """
@@ -25,7 +25,6 @@ STAGED_SCHEMA = T.StructType(
         T.StructField("event_time", T.TimestampNTZType(), True),
         T.StructField("year", T.IntegerType(), True),
         T.StructField("month", T.IntegerType(), True),
-        T.StructField("fine_amount", T.DoubleType(), True),
     ]
 )
 

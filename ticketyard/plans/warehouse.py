@@ -11,7 +11,11 @@ second commit.
 them one at a time reaches: each key's attributes come from its last file, fixed attributes and key order
 from its first file, a summons becomes a fact in the first file where it is fact-ready, and new keys are
 numbered file by file. The weekly job is the same function with one file; a backlog is one job, not one job
-per file. Because commits publish whole segments, a stop leaves every table either before or after a step,
+per file.
+
+A weekly file may land in parts. The audit holds how many raw rows of each file were applied; a file that has more
+rows by now is applied again as a whole, which adds the tickets that are not stored yet. If newer files were applied
+in between, stored members keep their attributes. Because commits publish whole segments, a stop leaves every table either before or after a step,
 and re-running the interrupted file converges: the merge is idempotent and stored summons numbers are skipped.
 """
 
@@ -80,17 +84,23 @@ class TicketWarehouse:
                 done.extend(note["files"])
         return done
 
+    def applied_rows(self) -> dict[str, int]:
+        """Raw rows of each applied file (one entry per weekly file)."""
+        applied = self.table("load_audit").groupBy(FILE).agg(F.max("raw_rows").alias("n"))
+        return {r[FILE]: r["n"] for r in applied.collect()}
+
     def compact(self, name: str, partition_by: Sequence[str] = ()) -> None:
         """Rewrite a table's published segments as one segment and publish it in their place.
 
         Appends leave one segment per applied run; compaction keeps the file count per partition low. Rows and
-        keys are unchanged, and readers see either the old segments or the new one, never a mix.
+        keys are unchanged, and readers see either the old segments or the new one, never a mix. A load that commits
+        meanwhile wins: the compaction then raises `CommitConflict` and changes nothing.
         """
         state = self.store.state()
         if len(state.segments.get(name, [])) <= 1:
             return
         path = self.store.write(self.table(name, state), name, partition_by)
-        self.store.commit({name: TableChange("replace", path)}, {"step": "compact", "table": name})
+        self.store.commit({name: TableChange("replace", path)}, {"step": "compact", "table": name}, after=state)
 
     def max_keys(self, state: LogState) -> dict[str, int]:
         """Largest surrogate key of each dimension, as recorded by the last dimension commit."""
@@ -102,11 +112,14 @@ class TicketWarehouse:
         return keys
 
 
-def _merge_attribute_dimension(wh, state, staged_by_file, spec, base):
+def _merge_attribute_dimension(wh, state, staged_by_file, spec, base, late):
     cands = candidates(staged_by_file, spec, by=[FILE])
     # The batch's changes (one row per key it touches) feed both the size count and the write.
     changes = batch_changes(cands, spec).persist(StorageLevel.MEMORY_AND_DISK)
-    existing, new = merge_batches(wh.table(spec.name, state), changes, spec, base)
+    stored = wh.table(spec.name, state)
+    existing, new = merge_batches(stored, changes, spec, base)
+    if late:
+        existing = stored.select(*spec.stored_columns)
     new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         numbered, added = dense_keys_counted(new, spec.key, spec.sk, base=base, groups=["_first_file"])
@@ -136,27 +149,30 @@ def apply_files(
     files: Sequence[str],
     seed: bool = False,
     stop: str | None = None,
+    late: bool = False,
 ) -> None:
     """Apply the raw rows of `files` (in name order, each staged alone) to the warehouse.
 
     `rows` may hold more files; only those named are read. `seed` replaces every table, as the first load of
     a warehouse does. `stop` ("after_dimensions" or "during_facts") interrupts the load there, as a lost job would.
+    With `late`, for files older than some already applied, stored members keep their attributes.
     """
     files = sorted(files)
     store = wh.store
-    state = LogState() if seed else store.state()
+    before = store.state()
+    state = LogState() if seed else before
     batch = rows.where(F.col(FILE).isin(files))
     staged = stage_tickets(batch, lookup, by=[FILE]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bases = wh.max_keys(state)
         with ThreadPoolExecutor(max_workers=4) as pool:
-            jobs = [pool.submit(_merge_attribute_dimension, wh, state, staged, spec, bases[spec.name])
+            jobs = [pool.submit(_merge_attribute_dimension, wh, state, staged, spec, bases[spec.name], late)
                     for spec in ATTRIBUTE_DIMENSIONS]
             jobs.append(pool.submit(_append_time, wh, state, staged, bases[TIME.name]))
             results = [j.result() for j in jobs]
         changes = {name: change for name, change, _ in results}
         max_keys = {name: top for name, _, top in results}
-        store.commit(changes, {"files": files, "step": "dimensions", "max_keys": max_keys}, reset=seed)
+        store.commit(changes, {"files": files, "step": "dimensions", "max_keys": max_keys}, reset=seed, after=before)
         if stop == "after_dimensions":
             raise LoadInterrupted(f"stopped after the dimensions of {files}")
         state = store.state()
@@ -226,6 +242,7 @@ def _append_facts(wh, state, batch, staged, files, stop):
             "load_audit": TableChange("append", audit_path),
         },
         {"files": list(files), "step": "facts"},
+        after=state,
     )
 
 
@@ -242,19 +259,26 @@ def run_incremental(
     stops: dict[str, str] | None = None,
     one_at_a_time: bool = False,
 ) -> None:
-    """Bring the warehouse up to date with `files`, skipping those already applied.
+    """Bring the warehouse up to date with `files`, skipping those whose rows are all applied.
 
-    The first run on an empty warehouse seeds it (replacing every table). Pending files are applied as one run
-    (the same result as one at a time), or one by one with `one_at_a_time`. A file named in `stops` is
-    interrupted there; calling this again resumes from the interrupted file.
+    The first file of an empty warehouse seeds it (replacing every table). All other pending files are merged as one
+    run (the same result as one at a time), or one by one with `one_at_a_time`. Files that are older than some already
+    applied come first, as late ones. A file named in `stops` is interrupted there; calling this again resumes from the
+    interrupted file.
     """
-    files = sorted(files) if files is not None else source_files(raw)
+    landed = {r[FILE]: r["n"] for r in raw.groupBy(FILE).agg(F.count(F.lit(1)).alias("n")).collect()}
+    files = sorted(files if files is not None else landed)
     done = set(wh.applied_files())
-    pending = [f for f in files if f not in done]
+    applied = wh.applied_rows() if done else {}
+    pending = [f for f in files if f not in done or landed.get(f, 0) > applied.get(f, 0)]
+    late = [f for f in pending if done and f < max(done)]
+    if late:
+        apply_files(wh, raw, lookup, late, late=True)
+        pending = pending[len(late):]
     stops = dict(stops or {})
     seed = not done
     while pending:
-        if one_at_a_time:
+        if one_at_a_time or seed:
             run = [pending.pop(0)]
         else:
             # Apply up to and including the next file that has a planned stop, as one run.

@@ -42,6 +42,10 @@ class LogState:
     next_seq: int = 1
 
 
+class CommitConflict(RuntimeError):
+    """Another writer published first; the work has to be done again from the new state."""
+
+
 class Store:
     """Versioned Parquet tables under one root folder."""
 
@@ -93,9 +97,16 @@ class Store:
             st.next_seq = int(name.split(".")[0]) + 1
         return st
 
-    def commit(self, changes: Mapping[str, TableChange], note: Mapping | None = None, reset: bool = False) -> int:
-        """Publish the changes atomically as the next log record; returns its sequence number."""
-        seq = self.state().next_seq
+    def commit(
+        self, changes: Mapping[str, TableChange], note: Mapping | None = None, reset: bool = False,
+        after: LogState | None = None,
+    ) -> int:
+        """Publish the changes atomically as the next log record; returns its sequence number.
+
+        `after` is the state that the changes were worked out from. If the log has moved on since, nothing is
+        published and :class:`CommitConflict` is raised, so a replaced table never loses another writer's rows.
+        """
+        seq = (after or self.state()).next_seq
         record = {
             "seq": seq,
             "reset": reset,
@@ -110,9 +121,10 @@ class Store:
         finally:
             out.close()
         final = self._Path(f"{self._log_dir()}/{seq:010d}.json")
-        if not self._fs.rename(tmp, final):
+        # A local file system would rename over an existing record.
+        if self._fs.exists(final) or not self._fs.rename(tmp, final):
             self._fs.delete(tmp, False)
-            raise RuntimeError(f"another writer committed log record {seq} first")
+            raise CommitConflict(f"another writer committed log record {seq} first")
         return seq
 
     # -- tables ----------------------------------------------------------------------------------------
