@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketyard.llm.tables import read_documents, stored, text_bytes
+from ticketyard.llm.tables import read_documents, small_batches, stored, text_bytes
 
 BUCKET_BYTES = 16_000_000
 #: The directory's greatest depth: it has at most 2 ** DEPTH entries.
@@ -33,7 +33,7 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 def _keyed(key_bits: int, with_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [t.translate(_LOWER) for t in text_bytes(batch.column(1))]
             keys = np.array([xxhash.xxh3_64_intdigest(t) for t in texts], np.uint64) >> np.uint64(64 - key_bits)
             keys = (keys << np.uint64(63 - key_bits)).astype(np.int64)
@@ -80,7 +80,7 @@ def _combined(starts: np.ndarray, depth: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = {}, 0
-        for b in batches:
+        for b in small_batches(batches):
             for doc, key, text in zip(*(b.column(n).to_pylist() for n in ("doc_id", "key", "text")), strict=True):
                 if (key, text) in found:
                     entry = found[key, text]

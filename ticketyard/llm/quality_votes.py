@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketyard.llm.tables import read_documents, stored, text_bytes
+from ticketyard.llm.tables import read_documents, small_batches, stored, text_bytes
 
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
@@ -91,7 +91,7 @@ _COUNTED = ", ".join(f"{c} long" for c in _COUNTS) + ", votes string"
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each row of `doc`, a struct with a text, beside its counts and votes."""
-    for batch in batches:
+    for batch in small_batches(batches):
         docs = batch.column("doc")
         found = [text_counts(t) for t in text_bytes(docs.field("text"))]
         counts = np.array([c for c, _ in found], np.int64).reshape(-1, len(_COUNTS))
