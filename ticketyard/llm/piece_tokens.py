@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketyard.llm.tables import read_documents, text_bytes
+from ticketyard.llm.tables import read_documents, small_batches, text_bytes
 
 SPACE = "▁"
 #: Parts that a task remembers, and the longest that is merged in arrays and remembered.
@@ -182,7 +182,7 @@ def _chunks(texts: list[str], most: int = 1 << 22) -> Iterator[list[str]]:
 def _encoded(model: bytes, check: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
-        for batch in batches:
+        for batch in small_batches(batches, 2000):
             texts = [t.decode() for t in text_bytes(batch.column(1))]
             ids = [x for chunk in _chunks(texts) for x in codec.encode(chunk)]
             decoded = [codec.decode(x) for x in ids]
@@ -210,7 +210,7 @@ def piece_ids(docs: DataFrame, model: bytes, check: bool = False) -> DataFrame:
 def _digests(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
-        for batch in batches:
+        for batch in small_batches(batches, 2000):
             texts = [t.decode() for t in text_bytes(batch.column(1))]
             ids = [x for chunk in _chunks(texts) for x in codec.encode(chunk)]
             sha = lambda data: hashlib.sha256(data).hexdigest()
