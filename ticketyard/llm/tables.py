@@ -23,7 +23,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _give_back_memory() -> None:
+def give_back_memory() -> None:
     """Returns freed memory to the system. Idle Python workers would otherwise keep it beside those of later stages."""
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it, and only glibc needs it
@@ -36,7 +36,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterato
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
         del batch
-        _give_back_memory()
+        give_back_memory()
 
 
 def text_bytes(column: pa.Array) -> list[bytes]:
