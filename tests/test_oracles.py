@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from ticketyard.plans import batches, estimates, payments, profiling, reports, staging, star
+from ticketyard.plans import batches, corrections, estimates, payments, profiling, reports, sightings, staging, star
 
 CASES = {
     "tickets_by_month": (reports.tickets_by_month, reports.TICKETS_BY_MONTH_SQL),
@@ -55,6 +55,7 @@ CASES = {
     "recovery_by_issue_month": (payments.recovery_by_issue_month, payments.RECOVERY_BY_ISSUE_MONTH_SQL),
     "scofflaw_plates": (payments.scofflaw_plates, payments.SCOFFLAW_PLATES_SQL),
     "payment_lag_percentiles": (payments.payment_lag_percentiles, payments.PAYMENT_LAG_PERCENTILES_SQL),
+    "cloned_plate_sightings": (sightings.cloned_plate_sightings, sightings.CLONED_PLATE_SIGHTINGS_SQL),
     "issuer_anomaly_days": (estimates.issuer_anomaly_days, estimates.ISSUER_ANOMALY_DAYS_SQL),
 }
 
@@ -92,3 +93,11 @@ def test_matches_sql_on_small_tables(spark, small, name):
 def test_matches_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert _sorted(job(spark, odd).collect()) == _sorted(_duck(odd).execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_corrected_facts_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    facts = corrections.correct_stored_facts(spark, data_dir)
+    facts = facts.drop(*[c for c in facts.columns if c.endswith("_sk")])
+    assert _sorted(facts.collect()) == _sorted(_duck(data_dir).execute(corrections.CORRECTED_FACTS_SQL).fetchall())

@@ -28,6 +28,7 @@ _TYPES.update(
         "missing_key": T.LongType(),
         "already_stored": T.LongType(),
         "facts_added": T.LongType(),
+        "record": T.StringType(),
     }
 )
 
@@ -56,4 +57,5 @@ SCHEMAS = {
     "fact_tickets": FACT_SCHEMA,
     "load_rejects": REJECT_SCHEMA,
     "load_audit": AUDIT_SCHEMA,
+    "damaged_records": schema_of(["source_file", "record"]),
 }

@@ -62,7 +62,7 @@ class TicketWarehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.store = Store(spark, root)
+        self.store = Store(spark, root, {TIME.name: "orc"})
 
     def table(self, name: str, state: LogState | None = None) -> DataFrame:
         return self.store.read(name, SCHEMAS[name], state)
@@ -319,6 +319,17 @@ def incremental_load(spark: SparkSession, data_dir: str, warehouse_root: str | N
     return wh.facts()
 
 
+def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed with the first weekly file, then merge the backlog of all later files in one run; the final fact table."""
+    wh = new_warehouse(spark)
+    raw, lookup = read_inputs(spark, data_dir)
+    first, *backlog = source_files(raw)
+    apply_files(wh, raw, lookup, [first], seed=True)
+    if backlog:
+        apply_files(wh, raw, lookup, backlog)
+    return wh.facts()
+
+
 def replay_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full incremental run, then the last file applied a second time; the fact table afterwards."""
     wh = new_warehouse(spark)

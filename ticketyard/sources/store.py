@@ -47,9 +47,10 @@ class CommitConflict(RuntimeError):
 
 
 class Store:
-    """Versioned Parquet tables under one root folder."""
+    """Versioned tables under one root folder, Parquet except where `formats` names another format for a table."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, formats: Mapping[str, str] | None = None):
+        self.formats = dict(formats or {})
         self.spark = spark
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
@@ -134,7 +135,9 @@ class Store:
         paths = st.segments.get(table, [])
         if not paths:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
+        df = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").load(
+            paths, self.formats.get(table, "parquet")
+        )
         return df.select(*[df[f.name] for f in schema.fields])
 
     def write(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str | None:
@@ -147,7 +150,7 @@ class Store:
         writer = cluster_for_write(df, partition_by).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        writer.format(self.formats.get(table, "parquet")).save(path)
         if partition_by and not any(s.isDirectory() for s in self._fs.listStatus(self._Path(path))):
             return None
         return path
