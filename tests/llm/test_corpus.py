@@ -80,6 +80,21 @@ def test_equal_texts_also_under_colliding_keys(docs, rows, bits):
     assert exact_dedup.without_copies(docs.unionByName(docs)).count() == len(groups)
 
 
+def test_owners_get_what_fits_however_many_tasks_send(spark, monkeypatch):
+    own, capacity = exact_dedup._own, 50_000
+
+    def measured(bucket):
+        if bucket["key"].nunique() > 1 and (size := bucket["text"].map(len).sum()) > capacity:
+            raise ValueError(f"{size} bytes in one bucket")
+        return own(bucket)
+
+    monkeypatch.setattr(exact_dedup, "_own", measured)
+    table = [(k, f"{k % 10} " * 500) for k in range(400)]
+    docs = spark.createDataFrame(table, "doc_id long, text string").repartition(20)
+    found = exact_dedup.exact_groups(docs, bucket_bytes=capacity).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in found} == {(k, 390 + k % 10, 40) for k in range(400)}
+
+
 def test_directory_splits_until_buckets_fit():
     buckets = exact_dedup.split_directory({0: 5, 1: 5, 7: 100}, 3, 8)
     assert sorted(buckets) == [(0, 1), (1, 1), (2, 2), (4, 2), (6, 1), (7, 1)]

@@ -1,13 +1,14 @@
 """Exact de-duplication of whole texts through an extendible-hash index in the shared folder.
 
 Each text, with A-Z lower-cased, has a 64-bit key; the index holds one entry per row. A directory over the keys'
-leading bits starts with one bucket and splits a bucket, doubling the directory when needed, until no bucket's
-recurring texts exceed a capacity. Each bucket is a range of keys with one owner task. The owner chains the different
+leading bits starts with one bucket and splits a bucket, doubling the directory when needed, until what arrives at no
+bucket exceeds a capacity. Each bucket is a range of keys with one owner task. The owner chains the different
 texts that meet under one key and compares bytes; a digest alone never decides.
 
-Only texts whose key recurs travel, and each task sends one copy of a text with its count and largest doc_id, so a
-text that a third of all rows repeat reaches its owner once per task. A key that alone exceeds the capacity stays one
-bucket: it cannot be split, and it holds few different texts.
+Only texts whose key recurs travel, and each task sends one copy of a text with its count and largest doc_id. The
+copies of different tasks are merged before they reach the owner, in a few groups of tasks, so a text that a third of all
+rows repeat arrives a few times, however many tasks there are. A key that alone exceeds the capacity stays one bucket: it
+cannot be split, and it holds few different texts.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ BUCKET_BYTES = 16_000_000
 #: The directory's greatest depth: it has at most 2 ** DEPTH entries.
 DEPTH = 16
 _SENT_BYTES = 16_000_000
+#: Groups of tasks whose copies of a text are merged apart: an owner gets a text so many times at most.
+SALTS = 4
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -70,16 +74,17 @@ def split_directory(cells: dict[int, int], depth: int, capacity: int) -> list[tu
 def _combined(starts: np.ndarray, depth: int):
     """Within a task, one entry per different text: its count and largest doc_id."""
 
-    def batch(found: dict[tuple[int, bytes], list]) -> pa.RecordBatch:
+    def batch(salt: int, found: dict[tuple[int, bytes], list]) -> pa.RecordBatch:
         keys = np.array([k for k, _ in found], np.int64)
         return pa.RecordBatch.from_pydict({
-            "bucket": np.searchsorted(starts, keys >> (63 - depth), "right").astype(np.int32), "key": keys,
+            "bucket": np.searchsorted(starts, keys >> (63 - depth), "right").astype(np.int32),
+            "salt": np.full(len(keys), salt, np.int32), "key": keys,
             "text": pa.array([t for _, t in found], pa.binary()),
             "last": pa.array([x[0] for x in found.values()], pa.int64()), "n": pa.array([x[1] for x in found.values()], pa.int64()),
         })
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, size = {}, 0
+        found, size, salt = {}, 0, TaskContext.get().partitionId() % SALTS
         for b in small_batches(batches):
             for doc, key, text in zip(*(b.column(n).to_pylist() for n in ("doc_id", "key", "text")), strict=True):
                 if (key, text) in found:
@@ -90,10 +95,10 @@ def _combined(starts: np.ndarray, depth: int):
                     found[key, text] = [doc, 1]
                     size += len(text)
             if size > _SENT_BYTES:
-                yield batch(found)
+                yield batch(salt, found)
                 found, size = {}, 0
         if found:
-            yield batch(found)
+            yield batch(salt, found)
 
     return run
 
@@ -124,15 +129,17 @@ def exact_groups(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bits: in
     entries = stored(
         docs.mapInArrow(_keyed(key_bits, False), "doc_id long, key long, text_sha256 string, size long"), "hash-index"
     )
-    recurring = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size")).where("n > 1")
-    recurring = stored(recurring, "hash-index")
+    different = entries.groupBy("key", "text_sha256").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size"))
+    arriving = F.sum(F.col("size") * F.least("n", F.lit(SALTS))).alias("size")
+    recurring = stored(different.groupBy("key").agg(F.sum("n").alias("n"), arriving).where("n > 1"), "hash-index")
     cells = recurring.groupBy(F.shiftright("key", 63 - DEPTH).alias("cell")).agg(F.sum("size").alias("size"))
     buckets = split_directory({r["cell"]: r["size"] for r in cells.collect()}, DEPTH, bucket_bytes)  # 2 ** DEPTH rows at most
     starts = np.array([at for at, _ in buckets])
     texts = docs.mapInArrow(_keyed(key_bits, True), "doc_id long, key long, text binary").join(recurring.select("key"), "key", "left_semi")
     copies = texts.select("doc_id", "key", "text").mapInArrow(
-        _combined(starts, DEPTH), "bucket int, key long, text binary, last long, n long"
+        _combined(starts, DEPTH), "bucket int, salt int, key long, text binary, last long, n long"
     )
+    copies = copies.groupBy("bucket", "salt", "key", "text").agg(F.max("last").alias("last"), F.sum("n").alias("n"))
     groups = copies.groupBy("bucket").applyInPandas(_own, "key long, text_sha256 string, keep_id long, group_size long")
     joined = entries.join(groups, ["key", "text_sha256"], "left")
     single = F.col("group_size").isNull()
