@@ -158,6 +158,16 @@ def test_strict_personal_data():
         ("a.b@c.example", "email"), ("10.0.0.255", "ip"), ("4111 1111 1111 1111", "card"), ("+1 (555) 555-0100", "phone")]
 
 
+@pytest.mark.parametrize("form", [
+    "(555) 123-4567", "555-123-4567", "jane (at) example.com", "jane at example.com", "jane[at]example.com",
+    "j.doe at mail dot example dot com", "jane@example dot com", "jane [at] example [dot] com",
+])
+def test_candidates_cover_whole_forms(form):
+    for text in (form, f"Ask {form}, or wait.", f"10.0.0.1 {form}"):
+        known = personal_data.strict_spans(text)
+        assert form in [text[s:e] for s, e in personal_data.candidates(text, known)]
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     found = language_zstd.document_languages(spark, f"{data_root}/sf0.01").where("held_out")
     known = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang")

@@ -35,8 +35,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
-_NUMBERS = re.compile(r"(?<![0-9A-Za-z])[0-9(](?:[ ().:/-]?[0-9]){6,}+(?![A-Za-z])")
-_NAMES_AT = re.compile(r"(?:[\w.+-]{1,64}(?:@| at | \(at\) |\[at\])[\w-]{1,64}(?:\.| dot )[\w.-]{2,64})")
+#: Digits with up to three separators between two of them, and with one: the first joins "(555) 123-4567", the second
+#: tells apart numbers that stand side by side.
+_NUMBERS = [re.compile(rf"(?<![0-9A-Za-z])[0-9(](?:[ ().:/-]{{0,{n}}}[0-9]){{6,}}+(?![A-Za-z])") for n in (3, 1)]
+_DOT = r"(?:\.| dot | ?[(\[]dot[)\]] ?)"
+_AT_DOMAIN = re.compile(rf"(?i)(?:@| at | ?[(\[]at[)\]] ?)[\w-]{{1,64}}(?:{_DOT}[\w-]{{1,64}})*{_DOT}[\w-]{{2,64}}")
+_NAME_BEFORE = re.compile(r"[\w.+-]{1,64}\Z")
 _LABELS = re.compile(r"(?i)\b(?:tel|phone|call|fax|mobile|contact|e-?mail|card|account|ssn|id)\b[^\n]{0,12}$")
 
 
@@ -74,9 +78,19 @@ def strict_spans(text: str) -> list[Span]:
     return spans
 
 
-def candidates(text: str) -> list[tuple[int, int]]:
-    found = [m.span() for m in _NUMBERS.finditer(text)] if _DIGITS.search(text) else []
-    return found + ([m.span() for m in _NAMES_AT.finditer(text)] if "@" in text or " dot " in text or "at]" in text else [])
+def candidates(text: str, known: list[Span] = ()) -> list[tuple[int, int]]:
+    """Spans that may be personal data outside the known ones; of those that overlap, the longest come first."""
+    parts, last = [], 0
+    for start, end, _ in sorted(known):
+        if end > last:
+            parts += [text[last:start], chr(0) * (end - max(start, last))]
+            last = end
+    text = "".join([*parts, text[last:]])
+    found = {m.span() for numbers in _NUMBERS for m in numbers.finditer(text)} if _DIGITS.search(text) else set()
+    for m in _AT_DOMAIN.finditer(text):
+        if name := _NAME_BEFORE.search(text, max(0, m.start() - 64), m.start()):
+            found.add((name.start(), m.end()))
+    return sorted(found, key=lambda span: (span[0] - span[1], span))
 
 
 def features(text: str, start: int, end: int) -> list[float]:
@@ -160,8 +174,7 @@ def _scanned(model: tuple[BoostedTrees, float] | None):
                 text = raw.decode()
                 found.append(strict_spans(text))
                 if model:
-                    free = [(s, e) for s, e in candidates(text) if not _overlaps(s, e, found[k])]
-                    open_ += [(k, s, e, features(text, s, e)) for s, e in free]
+                    open_ += [(k, s, e, features(text, s, e)) for s, e in candidates(text, found[k])]
             base = [list(spans) for spans in found]
             if open_:
                 accepted = model[0].scores(np.array([f for *_, f in open_], float)) >= model[1]
