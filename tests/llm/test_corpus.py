@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from ticketyard.llm import (
@@ -168,6 +169,19 @@ def test_candidates_cover_whole_forms(form):
         assert form in [text[s:e] for s, e in personal_data.candidates(text, known)]
 
 
+def test_frequent_national_numbers_are_likely():
+    rng = random.Random(2)
+    number = lambda form: re.sub("0", lambda _: rng.choice("123456789"), form)
+    words = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(12))
+    # All numbers and addresses are made up.
+    forms = ["+1 (000) 555-0000", "(000) 555-0000", "jane at example.com", "on 0000-00-00", "bob@example.com", "000-555-0000"]
+    trees, least = personal_data.trained([f"{words()} {number(forms[k % 6])} {words()}" for k in range(1200)])
+    for form, right in (("(000) 555-0000", True), ("000-555-0000", True), ("jane at example.com", True), ("0000-00-00", False)):
+        cases = [(f"{before} {number(form)} {words()}", len(before) + 1) for before in (words() for _ in range(50))]
+        scores = trees.scores(np.array([personal_data.features(text, at, at + len(number(form))) for text, at in cases], float))
+        assert (np.mean(scores >= least) > 0.9) if right else (np.mean(scores >= least) < 0.1), form
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     found = language_zstd.document_languages(spark, f"{data_root}/sf0.01").where("held_out")
     known = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang")

@@ -2,15 +2,18 @@
 
 Strict patterns report e-mail addresses, IP addresses, card numbers that pass the Luhn check and international phone
 numbers. High-recall generators then propose overlapping candidates: any group of digits with separators, and any word
-around an @ or "at". Boosted trees score a candidate by its format and its context. They learn, from a bounded
-sample of documents, which candidates the strict patterns confirm, but see no feature that those patterns test. The
-threshold is calibrated on held-out documents: it is the lowest score from which nearly all candidates are confirmed.
-Accepted candidates that no strict match overlaps are reported as `likely`.
+around an @ or "at". Boosted trees score a candidate by its format and its context, but see no feature that the strict
+patterns test. They learn from a bounded sample of documents: from the candidates that the strict patterns confirm or not,
+and from national phone numbers, written-out addresses and ordinary numbers and places put between the documents' words.
+A document's own candidates in such forms have no label, so they never count as errors. The threshold is calibrated on
+held-out documents: it is the lowest score from which nearly all candidates are right, both among the documents' own and
+among those put in. Accepted candidates that no strict match overlaps are reported as `likely`.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections.abc import Iterator
 
@@ -24,8 +27,18 @@ from ticketyard.llm.tables import read_documents, text_bytes, text_sample
 
 #: Documents that the trees learn from at most, by a fixed random order.
 SAMPLE_DOCUMENTS = 4000
-#: Share of accepted candidates that must be confirmed on the held-out half of the sample.
+#: Share of accepted candidates that must be right on the held-out half of the sample.
 PRECISION = 0.98
+#: Forms that no strict pattern matches, and others that look like them. Each 0 is any digit, each * any word.
+PERSONAL_FORMS = (
+    "(000) 000-0000", "* at *.com", "000-000-0000", "* (at) *.org", "000.000.0000", "*[at]*.net", "000 000 0000", "* at * dot com",
+    "(000)000-0000", "*.* at *.com", "1-000-000-0000", "* [at] * [dot] org", "00 00 00 00 00", "*@* dot com", "0000 000000", "*00 at *.*.com",
+    "000/0000000", "*.*(at)*.de", "1 (000) 000-0000", "* at * dot * dot com",
+)
+ORDINARY_FORMS = (
+    "0000-00-00", "* at 00.00", "00.00.0000", "available at *.com", "00/00/0000 00:00", "look at *.org", "0000-00-00 00:00:00", "found at *.net",
+    "0000 - 0000", "* at *.The", "000-0-00-000000-0", "* at 0.00", "0 000 000", "see us at *.com", "0000-0000", "* at *.And", "00:00:00.000", "00000000",
+)
 TREES = 40
 STRICT = ("email", "ip", "card", "phone")
 KINDS = (*STRICT, "likely")
@@ -41,6 +54,8 @@ _NUMBERS = [re.compile(rf"(?<![0-9A-Za-z])[0-9(](?:[ ().:/-]{{0,{n}}}[0-9]){{6,}
 _DOT = r"(?:\.| dot | ?[(\[]dot[)\]] ?)"
 _AT_DOMAIN = re.compile(rf"(?i)(?:@| at | ?[(\[]at[)\]] ?)[\w-]{{1,64}}(?:{_DOT}[\w-]{{1,64}})*{_DOT}[\w-]{{2,64}}")
 _NAME_BEFORE = re.compile(r"[\w.+-]{1,64}\Z")
+_TOP_DOMAIN = re.compile(r"(?i)\b(?:com|org|net|edu|gov|info|[a-z]{2})\Z")
+_PLACE_BEFORE = re.compile(r"(?i)(?:available|look|found|see|visit|us|it|is|are|online|hosted|more|here|information)\b")
 _LABELS = re.compile(r"(?i)\b(?:tel|phone|call|fax|mobile|contact|e-?mail|card|account|ssn|id)\b[^\n]{0,12}$")
 
 
@@ -100,8 +115,9 @@ def features(text: str, start: int, end: int) -> list[float]:
     before, after = text[max(0, start - 30) : start], text[end : end + 30]
     return [
         len(s), sum(map(len, groups)), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
-        s.count("-"), s.count(" "), s.count("."), s.count("("), s.count("/") + s.count(":"), sum(map(str.isalpha, s)),
+        s.count("-"), s.count(" "), s.count("."), s.count("(") + s.count("["), s.count("/") + s.count(":"), sum(map(str.isalpha, s)),
         bool(_LABELS.search(before)), sum(map(str.isdigit, before)), sum(map(str.isdigit, after)), sum(map(str.isalpha, before)),
+        bool(_TOP_DOMAIN.search(s)), bool(_PLACE_BEFORE.match(s)),
     ]
 
 
@@ -150,20 +166,60 @@ def _overlaps(start: int, end: int, spans: list[Span]) -> bool:
     return any(s < end and start < e for s, e, _ in spans)
 
 
+def _form(s: str) -> str:
+    return re.sub(r"[0-9]", "0", s)
+
+
+_NUMBER_FORMS = {_form(form) for form in PERSONAL_FORMS if "*" not in form}
+
+
+def _own_examples(text: str) -> Iterator[tuple[list[float], bool]]:
+    """A text's candidates and whether strict patterns confirm them, without those in forms that such patterns leave out."""
+    spans, unlabelled = strict_spans(text), []
+    for s, e in candidates(text):
+        if right := _overlaps(s, e, spans):
+            yield features(text, s, e), right
+        elif _form(text[s:e]) in _NUMBER_FORMS or _AT_DOMAIN.search(text, s, e):
+            unlabelled.append((s, e, "likely"))
+        elif not _overlaps(s, e, unlabelled):
+            yield features(text, s, e), right
+
+
+def _put_in(text: str, k: int) -> Iterator[tuple[list[float], bool]]:
+    """One personal and one ordinary form, filled at random by a fixed seed, between words of the text."""
+    rng = random.Random(k)
+    for forms, right in ((PERSONAL_FORMS, True), (ORDINARY_FORMS, False)):
+        filled = re.sub("0", lambda _: rng.choice("0123456789"), rng.choice(forms))
+        filled = re.sub(r"\*", lambda _: "".join(rng.choices("aeilmnorst", k=rng.randint(2, 10))), filled)
+        at = text.find(" ", rng.randrange(len(text) + 1))
+        before, after = (text[max(0, at - 30) : at], text[at : at + 30]) if at >= 0 else (text[-30:], "")
+        whole = f"{before} {filled}{after}"
+        # "see us at" is a candidate from its last word before "at" on.
+        yield from ((features(whole, s, e), right) for s, e in candidates(whole) if e == len(before) + 1 + len(filled) and filled.endswith(whole[s:e]))
+
+
+def _least_score(scores: np.ndarray, truth: np.ndarray) -> float:
+    """The lowest score from which nearly all examples are right; above all scores if there is none."""
+    if not len(scores):
+        return 0.0
+    order = np.argsort(-scores, kind="stable")
+    right = np.cumsum(truth[order]) / np.arange(1, len(order) + 1)
+    enough = np.flatnonzero((right >= PRECISION) & (np.append(np.diff(scores[order]), -1) < 0))
+    return float(scores[order][enough[-1]] if len(enough) else np.nextafter(scores.max(), 2))
+
+
 def trained(texts: list[str]) -> tuple[BoostedTrees, float] | None:
     """Trees and their threshold, learned from one half of the texts and calibrated on the other."""
     halves: tuple[list, list] = ([], [])
     for k, text in enumerate(texts):
-        spans = strict_spans(text)
-        halves[k % 2].extend((features(text, s, e), _overlaps(s, e, spans)) for s, e in candidates(text))
+        halves[k % 2].extend((x, right, False) for x, right in _own_examples(text))
+        halves[k % 2].extend((x, right, True) for x, right in _put_in(text, k))
     if min(map(len, halves)) < 20:
         return None
-    (x, y), (check, truth) = ((np.array([f for f, _ in h], float), np.array([t for _, t in h], float)) for h in halves)
+    (x, y, _), (check, truth, put_in) = ([np.array(c, float) for c in zip(*h, strict=True)] for h in halves)
     model = BoostedTrees(x, y)
-    order = np.argsort(-(scores := model.scores(check)), kind="stable")
-    right = np.cumsum(truth[order]) / np.arange(1, len(order) + 1)
-    enough = np.flatnonzero((right >= PRECISION) & (np.append(np.diff(scores[order]), -1) < 0))
-    return (model, float(scores[order][enough[-1]])) if len(enough) else None
+    scores = model.scores(check)
+    return model, max(_least_score(scores[put_in == kind], truth[put_in == kind]) for kind in (0, 1))
 
 
 def _scanned(model: tuple[BoostedTrees, float] | None):
