@@ -197,6 +197,19 @@ def test_license_families(spark):
     assert {r.doc_id: r.families for r in found if r.families} == {1: "mit", 4: "apache"}
 
 
+def test_notices_without_the_word_license(spark):
+    notices = {
+        "Available under CC BY-SA 4.0.": "cc", "Released under GPL v3": "gpl", "All rights reserved.": "reserved",
+        "Distributed under the GNU GPL v2.": "gpl",
+        "Released under Apache 2.0": "apache", "Available under MPL 2.0": "mpl", "Distributed under BSD-3-Clause": "bsd",
+        "The software is provided \"as is\", without warranty of any kind": "mit",
+    }
+    table = [(k, f"The river ran past the old stone house.\n{n}") for k, n in enumerate(notices)]
+    plain = [(k, f"The river ran past the old stone house number {k} in winter.") for k in range(10, 60)]
+    found = license_scan.license_notices(spark.createDataFrame(table + plain, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.families for r in found if r.families} == dict(enumerate(notices.values()))
+
+
 def test_empty_table(docs):
     none = docs.limit(0)
     for job in (jaccard_join.jaccard_components, exact_dedup.exact_groups, mixing.mixed_words, sharding.sharded,
