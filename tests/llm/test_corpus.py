@@ -197,6 +197,17 @@ def test_license_families(spark):
     assert {r.doc_id: r.families for r in found if r.families} == {1: "mit", 4: "apache"}
 
 
+def test_ordinary_sentences_about_licences_are_no_notices(spark):
+    ordinary = [
+        "Version 3 of the plan was released under pressure.", "The driving license of my neighbour expired in May.",
+        "The band fought over the copyright of the song.", "No permission was given by the owner of the land.",
+        "Our software team met under the old tree.", "An Apache helicopter flew over the town.",
+    ]
+    plain = [f"The river ran past the old stone house number {k} in winter." for k in range(50)]
+    table = spark.createDataFrame(list(enumerate([*ordinary, *plain])), "doc_id long, text string")
+    assert license_scan.license_notices(table).where("n_notices > 0").isEmpty()
+
+
 def test_notices_without_the_word_license(spark):
     notices = {
         "Available under CC BY-SA 4.0.": "cc", "Released under GPL v3": "gpl", "All rights reserved.": "reserved",
