@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ticketyard.llm import (
@@ -112,6 +113,15 @@ def test_tokens_equal_the_library(docs, rows):
         assert codec.decode(ids).decode() == codec.library.decode(ids.tolist())
 
 
+def test_digests_fail_where_the_library_differs(monkeypatch):
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["a river"]})
+    digests = piece_tokens._digests(piece_tokens.read_model())
+    assert sum(b.num_rows for b in digests(iter([batch]))) == 1
+    monkeypatch.setattr(piece_tokens.PieceCodec, "encode", lambda self, texts: [np.array([1, 2], "<u4") for _ in texts])
+    with pytest.raises(ValueError, match="library"):
+        list(digests(iter([batch])))
+
+
 def test_shards_are_even_and_repeat(docs, rows):
     found = sharding.sharded(docs, shards=4).collect()
     slots = defaultdict(list)

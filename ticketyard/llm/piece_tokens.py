@@ -179,6 +179,13 @@ def _chunks(texts: list[str], most: int = 1 << 22) -> Iterator[list[str]]:
     yield chunk
 
 
+def _compare(codec: PieceCodec, texts: list[str], ids: list[np.ndarray]) -> None:
+    """Fails if any text's ids differ from the sentencepiece library's."""
+    for text, own in zip(texts, ids, strict=True):
+        if codec.library.encode(text, add_bos=True, add_eos=True) != own.tolist():
+            raise ValueError(f"encoding differs from the library's for {text[:200]!r}")
+
+
 def _encoded(model: bytes, check: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
@@ -187,9 +194,7 @@ def _encoded(model: bytes, check: bool):
             ids = [x for chunk in _chunks(texts) for x in codec.encode(chunk)]
             decoded = [codec.decode(x) for x in ids]
             if check:
-                for k, text in enumerate(texts):
-                    if codec.library.encode(text, add_bos=True, add_eos=True) != ids[k].tolist():
-                        raise ValueError(f"encoding differs from the library's for {text[:200]!r}")
+                _compare(codec, texts, ids)
             columns = [batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
         codec.forget()
@@ -213,6 +218,7 @@ def _digests(model: bytes):
         for batch in small_batches(batches, 2000):
             texts = [t.decode() for t in text_bytes(batch.column(1))]
             ids = [x for chunk in _chunks(texts) for x in codec.encode(chunk)]
+            _compare(codec, texts, ids)
             sha = lambda data: hashlib.sha256(data).hexdigest()
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0), "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
@@ -224,7 +230,10 @@ def _digests(model: bytes):
 
 
 def token_digests(docs: DataFrame, model: bytes) -> DataFrame:
-    """Like `piece_ids`, with the number of ids and digests instead of the ids and the decoded text."""
+    """Like `piece_ids`, with the number of ids and digests instead of the ids and the decoded text.
+
+    Every batch is compared with the sentencepiece library.
+    """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return docs.mapInArrow(_digests(model), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
