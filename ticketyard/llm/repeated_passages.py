@@ -42,10 +42,9 @@ FLUSH_ANCHORS = 500_000
 BUCKET_ANCHORS = 1_500_000
 #: Surroundings whose suffixes one task sorts at once.
 SORTED_TOGETHER = 10_000
-#: Up to this many documents, what was found in them goes to every task (some 20 MB); beyond, texts are shuffled.
-BROADCAST_ROWS = 100_000
 _PIECE = 1 << 18
 _PLACE_BITS = np.uint64(20)
+_ONE, _END = np.int64(1), np.zeros(1, np.int64)
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -207,42 +206,71 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 _AROUND = {"key": pa.int64(), "before": pa.bool_(), "doc_id": pa.int64(), "at": pa.int32(), "left": pa.int32(), "around": pa.binary()}
 
 
+def _agreeing(keys: np.ndarray, ends: list[bytes]) -> np.ndarray:
+    """How many first bytes each end has in common with another row of the same key, at most."""
+    width = max(1, max(map(len, ends)))
+    padded = np.array(ends, f"S{width}")
+    order = np.lexsort((padded, keys))
+    symbols = padded[order].view(np.uint8).reshape(-1, width)
+    same = np.logical_and.accumulate(symbols[1:] == symbols[:-1], axis=1).sum(1) * (keys[order][1:] == keys[order][:-1])
+    common = np.empty(len(ends), np.int64)
+    common[order] = np.maximum(np.append(same, 0), np.insert(same, 0, 0))
+    return np.minimum(common, [len(e) for e in ends])
+
+
 def equal_strings(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All strings of LENGTH bytes around the anchors of `group`, in the order of their suffixes.
+    """The strings of LENGTH bytes around the anchors of `group` that may be equal, in the order of their suffixes.
 
-    Returns for each string its row, how many bytes of it stand before the anchor, and its class of equal strings.
+    Returns for each string its row, how many bytes of it stand before the anchor, and its class of equal strings. What the
+    rows of a key share, the anchor and a half side, is one symbol of its own. What stands before and behind it is cut to
+    where another row agrees; rows that agree on too little have no string in common with others.
     """
-    # An anchor is one symbol of its own, so that each string has SIDE + 1 symbols; 0 ends a row.
-    names: dict[bytes, int] = {}
-    symbols, rows, before = [], [], []
-    for row, (is_before, left, text) in enumerate(zip(group["before"], group["left"], group["around"], strict=True)):
-        name = names.setdefault(text[left : left + ANCHOR], 257 + len(names))
-        data = np.frombuffer(text, np.uint8).astype(np.int64) + 1
-        symbols += [data[:left], [name], data[left + ANCHOR :], [0]]
-        # Strings with at least HALF bytes before the anchor meet by that half, others by what is behind it.
-        taken = np.arange(max(LENGTH - len(text) + left, HALF if is_before else 0), left + 1)
-        rows.append(np.full(len(taken), row))
-        before.append(taken)
-    text, rows, before = np.concatenate(symbols).astype(np.int64), np.concatenate(rows), np.concatenate(before)
-    anchors = np.flatnonzero(text > 256)
-    start = anchors[rows] - before
+    keys, is_before = group["key"].to_numpy(), group["before"].to_numpy(bool)
+    core = np.where(is_before, ANCHOR + HALF, LENGTH - HALF + 1)
+    first = group["left"].to_numpy() - np.where(is_before, HALF, 0)
+    left = [text[:a] for text, a in zip(group["around"], first, strict=True)]
+    right = [text[a + n :] for text, a, n in zip(group["around"], first, core, strict=True)]
+    split = group["parts"].to_numpy() > 1
+    n_left = np.where(split, [len(x) for x in left], _agreeing(keys, [x[::-1] for x in left]))
+    n_right = np.where(split, [len(x) for x in right], _agreeing(keys, right))
+    open_ = np.flatnonzero(n_left + n_right + core >= LENGTH)
+    names = np.unique(keys, return_inverse=True)[1] + 257
+    symbols, rows, taken = [], [], []
+    for row in open_.tolist():
+        a, b = n_left[row], n_right[row]
+        symbols += [np.frombuffer(left[row], np.uint8)[len(left[row]) - a :] + _ONE, names[row : row + 1], np.frombuffer(right[row], np.uint8)[:b] + _ONE, _END]
+        more = np.arange(max(0, LENGTH - core[row] - b), a + 1)
+        more = more[more <= LENGTH - core[row]]
+        rows.append(np.full(len(more), row))
+        taken.append(more)
+    if not rows:
+        return (np.empty(0, np.int64),) * 3
+    text, rows, taken = np.concatenate(symbols), np.concatenate(rows), np.concatenate(taken)
+    at = np.zeros(len(group), np.int64)
+    at[open_] = np.flatnonzero(text > 256)
+    start = at[rows] - taken
     string = np.full(len(text), -1)
     string[start] = np.arange(len(start))
     order = string[suffix_order(text)]
     order = order[order >= 0]
-    windows = np.lib.stride_tricks.sliding_window_view(np.append(text, np.zeros(SIDE, np.int64)), SIDE + 1)
+    # The longest string has all of LENGTH but the shorter core before and behind its one symbol.
+    width = LENGTH - ANCHOR - HALF + 1
+    windows = np.lib.stride_tricks.sliding_window_view(np.append(text, np.zeros(width, np.int64)), width)
+    size = (LENGTH - core + 1)[rows[order]]
     fresh = np.ones(len(order), bool)
-    for k in range(1, len(order), 50_000):
-        part = start[order[k - 1 : k + 50_000]]
-        fresh[k : k + 50_000] = (windows[part[1:]] != windows[part[:-1]]).any(1)
-    return rows[order], before[order], np.cumsum(fresh) - 1
+    for k in range(1, len(order), 100_000):
+        part, n = start[order[k - 1 : k + 100_000]], size[k : k + 100_000, None]
+        differ = (windows[part[1:]] != windows[part[:-1]]) & (np.arange(width) < n)
+        fresh[k : k + 100_000] = differ.any(1) | (size[k : k + 100_000] != size[k - 1 : k - 1 + len(n)])
+    before = taken[order] + np.where(is_before, HALF, 0)[rows[order]]
+    return rows[order], before, np.cumsum(fresh) - 1
 
 
 def _sorted_suffixes(group: pd.DataFrame) -> pd.DataFrame:
-    """Strings repeated within the group; for anchors that fill several groups, also the first occurrence of each string."""
+    """Spans repeated within the group; for anchors that fill several groups, also the first occurrence of each string."""
     group = group[group.duplicated("key", keep=False) | (group["parts"] > 1)].reset_index(drop=True)
     if not len(group):
-        return pd.DataFrame({"doc_id": [], "start": [], "digest": []}, dtype=object)
+        return pd.DataFrame({"doc_id": [], "start": [], "end": [], "digest": []}, dtype=object)
     rows, before, kind = equal_strings(group)
     doc, start = group["doc_id"].to_numpy()[rows], group["at"].to_numpy()[rows] - before
     order = np.lexsort((start, doc, kind))
@@ -251,8 +279,10 @@ def _sorted_suffixes(group: pd.DataFrame) -> pd.DataFrame:
     around, left, digests = group["around"].tolist(), group["left"].tolist(), []
     for row, taken in zip(rows[split].tolist(), before[split].tolist(), strict=True):
         digests.append(xxhash.xxh3_128_digest(around[row][left[row] - taken :][:LENGTH]))
+    spans = _united(doc[again], start[again], start[again] + LENGTH)
     give_back_memory()
-    return pd.DataFrame({"doc_id": np.append(doc[again], doc[split]), "start": np.append(start[again], start[split]), "digest": [None] * len(again) + digests})
+    columns = [np.append(a, b) for a, b in zip(spans, (doc[split], start[split], start[split] + LENGTH), strict=True)]
+    return pd.DataFrame({**dict(zip(("doc_id", "start", "end"), columns, strict=True)), "digest": [None] * len(spans[0]) + digests})
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,11 +301,6 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def _joined(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    named = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
-    return docs.join(named, "doc_id", how)
-
-
 def without_repeats(docs: DataFrame, bucket_anchors: int = BUCKET_ANCHORS, sorted_together: int = SORTED_TOGETHER) -> DataFrame:
     """`docs(doc_id, text)` -> one row per document: `doc_id`, `n_bytes`, `n_removed`, `n_spans` and the bytes `kept`.
 
@@ -293,7 +318,7 @@ def without_repeats(docs: DataFrame, bucket_anchors: int = BUCKET_ANCHORS, sorte
 
     wanted = found.where("size(wanted) > 0").groupBy("doc_id").agg(F.collect_list("wanted").alias("wanted"))
     kinds = "key long, before boolean, doc_id long, at int, left int, around binary"
-    around = stored(_joined(known, stored(wanted, "wanted"), "inner").mapInArrow(_surroundings, kinds), "surroundings")
+    around = stored(known.join(stored(wanted, "wanted"), "doc_id").mapInArrow(_surroundings, kinds), "surroundings")
     counts = around.groupBy("key").count()
     groups = math.ceil((around.count() + 1) / sorted_together)
     frequent = counts.where(F.col("count") > sorted_together)  # at most one row per full group
@@ -302,17 +327,16 @@ def without_repeats(docs: DataFrame, bucket_anchors: int = BUCKET_ANCHORS, sorte
     group = F.when(split, F.col("key")).otherwise(F.pmod("key", F.lit(groups))).alias("group")
     part = F.when(split, F.pmod(F.xxhash64("doc_id", "at"), "parts")).otherwise(F.lit(-1)).alias("part")
     dealt = dealt.select("key", "before", "doc_id", "at", "left", "around", "parts", group, part)
-    again = dealt.groupBy("group", "part").applyInPandas(_sorted_suffixes, "doc_id long, start int, digest binary")
+    again = dealt.groupBy("group", "part").applyInPandas(_sorted_suffixes, "doc_id long, start int, end int, digest binary")
     again = stored(again, "repeats")
     firsts = again.where("digest is not null")
     least = firsts.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("least"))
     later = firsts.join(least, "digest").where(F.struct("doc_id", "start") != F.col("least"))
-    strings = again.where("digest is null").select("doc_id", "start").unionByName(later.select("doc_id", "start"))
-    strings = strings.groupBy("doc_id").agg(F.collect_set("start").alias("starts")).withColumn("ends", F.transform("starts", lambda x: x + LENGTH))
-
-    spans = found.where("size(starts) > 0").select("doc_id", "starts", "ends").unionByName(strings)
+    columns = ["doc_id", F.array("start").alias("starts"), F.array("end").alias("ends")]
+    spans = found.where("size(starts) > 0").select("doc_id", "starts", "ends")
+    spans = spans.unionByName(again.where("digest is null").select(*columns)).unionByName(later.select(*columns))
     spans = stored(spans.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends")), "repeats")
-    return _joined(docs, spans, "left").select("doc_id", "text", "starts", "ends").mapInArrow(
+    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "starts", "ends").mapInArrow(
         _without_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
