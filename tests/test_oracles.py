@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from ticketyard.plans import batches, corrections, estimates, payments, profiling, reports, sightings, staging, star
+from ticketyard.plans import batches, corrections, deliveries, estimates, payments, profiling, reports, sightings, staging, star
 
 CASES = {
     "tickets_by_month": (reports.tickets_by_month, reports.TICKETS_BY_MONTH_SQL),
@@ -55,6 +55,7 @@ CASES = {
     "recovery_by_issue_month": (payments.recovery_by_issue_month, payments.RECOVERY_BY_ISSUE_MONTH_SQL),
     "scofflaw_plates": (payments.scofflaw_plates, payments.SCOFFLAW_PLATES_SQL),
     "payment_lag_percentiles": (payments.payment_lag_percentiles, payments.PAYMENT_LAG_PERCENTILES_SQL),
+    "load_late_deliveries": (deliveries.load_late_deliveries, deliveries.LATE_DELIVERIES_SQL),
     "cloned_plate_sightings": (sightings.cloned_plate_sightings, sightings.CLONED_PLATE_SIGHTINGS_SQL),
     "issuer_anomaly_days": (estimates.issuer_anomaly_days, estimates.ISSUER_ANOMALY_DAYS_SQL),
 }
@@ -89,7 +90,8 @@ def test_matches_sql_on_small_tables(spark, small, name):
 
 
 @pytest.mark.parametrize("name", ["stage_tickets", "reject_tickets", "current_ticket_version", "ticket_balance",
-                                  "vehicle_history_scd2", "street_hotspots", "column_null_profile"])
+                                  "vehicle_history_scd2", "street_hotspots", "column_null_profile",
+                                  "load_late_deliveries"])
 def test_matches_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert _sorted(job(spark, odd).collect()) == _sorted(_duck(odd).execute(sql).fetchall())

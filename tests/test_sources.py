@@ -1,16 +1,17 @@
-"""Delivered file layouts and the commit-logged store, on rows and files built here."""
+"""Delivered file layouts and the declared tables, on rows and files built here."""
 
 from __future__ import annotations
 
 import uuid
 
 import pytest
+from pyspark.sql import types as T
 
 from tests.conftest import tickets
 from ticketyard.schema import TICKET_FIELDS
 from ticketyard.session import shared_dir
 from ticketyard.sources import csvfeed
-from ticketyard.sources.store import Store, TableChange
+from ticketyard.sources.catalog import Declaration, DeclaredTables
 
 
 def _scratch(spark, what):
@@ -77,19 +78,19 @@ def test_fine_lookup_layout(spark):
         csvfeed.read_fine_lookup(spark, dup)
 
 
-def test_store_publishes_only_committed_segments(spark):
-    store = Store(spark, _scratch(spark, "store"))
-    schema = "k int, v string"
-    from pyspark.sql import types as T
-
-    st = T.StructType.fromDDL(schema)
-    assert store.read("t", st).count() == 0
-    first = store.write(spark.createDataFrame([(1, "a")], schema), "t")
-    store.commit({"t": TableChange("replace", first)})
-    store.write(spark.createDataFrame([(9, "lost")], schema), "t")  # written but never committed
-    second = store.write(spark.createDataFrame([(2, "b")], schema), "t")
-    store.commit({"t": TableChange("append", second)})
-    assert sorted(map(tuple, store.read("t", st).collect())) == [(1, "a"), (2, "b")]
-    third = store.write(spark.createDataFrame([(3, "c")], schema), "t")
-    store.commit({"t": TableChange("replace", third)})
-    assert [tuple(r) for r in store.read("t", st).collect()] == [(3, "c")]
+def test_declared_tables_keep_their_rows(spark):
+    plain = Declaration(T.StructType.fromDDL("k int, v string"))
+    parted = Declaration(T.StructType.fromDDL("v string, k int"), ("k",), "orc")
+    root = _scratch(spark, "declared")
+    tables = DeclaredTables(spark, root, {"a": plain, "b": parted})
+    rows = lambda t: sorted((r.k, r.v) for r in t.collect())
+    assert tables.read("a").isEmpty() and tables.read("b").isEmpty()
+    for table in ("a", "b"):
+        tables.append(table, spark.createDataFrame([(1, "x")], "k int, v string"))
+        tables.append(table, spark.createDataFrame([(2, "y")], "k int, v string"))
+        # A rewrite may read the table, and one that stopped half way is never seen.
+        tables.replace(table, tables.read(table).where("k = 2").unionByName(spark.createDataFrame([(3, "z")], "k int, v string")))
+        spark.createDataFrame([(9, "lost")], "k int, v string").write.parquet(f"{root}/{table}/{7:08d}/_temporary/0")
+    tables.drop_declarations()
+    again = DeclaredTables(spark, root, {"a": plain, "b": parted})
+    assert rows(again.read("a")) == rows(again.read("b")) == [(2, "y"), (3, "z")]

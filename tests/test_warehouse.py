@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 from decimal import Decimal
 
 import pyarrow as pa
@@ -13,9 +14,12 @@ from pyspark.sql import functions as F
 from tests.conftest import fines, tickets
 from ticketyard.operators.dimensions import ISSUER, TIME, VEHICLE, VIOLATION
 from ticketyard.operators.staging import checked_fines
+from ticketyard.plans import batches
 from ticketyard.plans import warehouse as w
+from ticketyard.plans.deliveries import by_delivery, facts_with_members
 from ticketyard.plans.reports import total_fines
-from ticketyard.sources.store import CommitConflict, TableChange
+from ticketyard.plans.sqlviews import partition_rows
+from ticketyard.plans.tables import WAREHOUSE_TABLES
 from ticketyard.sources.tables import read_fines, read_tickets
 
 
@@ -66,7 +70,7 @@ def test_two_file_example(spark, example):
     facts = wh.facts().collect()
     assert sorted(f.summons_number for f in facts) == [1, 2, 3]
     assert sum(Decimal(str(f.fine_amount)) for f in facts if f.fine_amount is not None) == Decimal("90")
-    rejects = {r.summons_number: r.reason for r in wh.table("load_rejects").collect()}
+    rejects = {r.summons_number: r.reason for r in wh.tables.read("load_rejects").collect()}
     assert rejects == {4: "missing_key", 5: "bad_time"}
     keys_a = {k: r.vehicle_sk for k, r in _dim(wh, VEHICLE).items()}
     assert sorted(keys_a.values()) == [1, 2, 3]
@@ -93,12 +97,14 @@ def test_fact_keys_name_matching_members(spark, example):
     raw, lookup = example
     wh = w.new_warehouse(spark)
     w.run_incremental(wh, raw, lookup, ["A", "B"])
-    f = wh.table("fact_tickets")
-    vehicles = wh.dimension(VEHICLE).withColumnRenamed("plate_id", "member_plate")
-    joined = f.join(vehicles, "vehicle_sk")
-    assert joined.where(F.col("plate_id") == F.col("member_plate")).count() == f.count()
-    for spec in (TIME, VIOLATION, ISSUER):
-        assert f.join(wh.dimension(spec), spec.sk).count() == f.count()
+    own = {r["summons_number"]: r for r in FILE_A + FILE_B}
+    found = facts_with_members(wh).collect()
+    assert len(found) == wh.facts().count()
+    for r in found:
+        ticket = own[r.summons_number]
+        assert all(r[k] == ticket[k] for spec in (VEHICLE, VIOLATION, ISSUER) for k in spec.key)
+        day, minute = ticket["issue_date"], ticket["violation_time"][:4]
+        assert r.event_time.strftime("%m/%d/%Y%H%M") == day + minute
 
 
 @pytest.fixture(scope="module")
@@ -109,8 +115,7 @@ def odd_inputs(spark, odd):
 
 
 def _snapshot(wh):
-    names = ("fact_tickets", "dim_vehicle", "dim_violation", "dim_issuer", "dim_time")
-    return {n: sorted(map(tuple, wh.table(n).collect()), key=str) for n in names}
+    return {n: sorted(map(tuple, wh.tables.read(n).collect()), key=str) for n in WAREHOUSE_TABLES}
 
 
 def test_one_at_a_time_equals_one_run(spark, odd_inputs):
@@ -132,7 +137,7 @@ def test_replay_and_resume_change_nothing(spark, odd_inputs):
     resumed = w.new_warehouse(spark)
     for stop in ({files[2]: "after_dimensions"}, {files[4]: "during_facts"}):
         with pytest.raises(w.LoadInterrupted):
-            w.run_incremental(resumed, raw, lookup, files, stops=stop, one_at_a_time=True)
+            w.run_incremental(resumed, raw, lookup, files, stops=stop)
     w.run_incremental(resumed, raw, lookup, files, one_at_a_time=True)
     assert _snapshot(resumed) == expected
 
@@ -141,7 +146,7 @@ def test_reconciliation_law(spark, odd_inputs):
     raw, lookup, files = odd_inputs
     wh = w.new_warehouse(spark)
     w.run_incremental(wh, raw, lookup, files)
-    audit = wh.table("load_audit").collect()
+    audit = wh.tables.read("load_audit").collect()
     assert sorted(a.source_file for a in audit) == files
     for a in audit:
         assert a.distinct_rows == a.bad_time + a.missing_key + a.already_stored + a.facts_added
@@ -151,17 +156,15 @@ def test_reconciliation_law(spark, odd_inputs):
     assert per_file.count() == distinct_summons
 
 
-def test_closed_form_dimensions_equal_the_load(spark, odd):
-    from ticketyard.plans import batches
-
+def test_dimensions_merged_alone_equal_the_load(spark, odd_inputs, tmp_path):
+    raw, lookup, files = odd_inputs
     wh = w.new_warehouse(spark)
-    raw, lookup = w.read_inputs(spark, odd)
-    w.run_incremental(wh, raw, lookup)
-    for spec in (VEHICLE, VIOLATION, ISSUER):
-        closed = batches.merged_dimension(spark, odd, spec)
-        assert sorted(map(tuple, closed.collect()), key=str) == sorted(map(tuple, wh.dimension(spec).collect()), key=str)
-    closed_time = batches.merge_time_closed_form(spark, odd)
-    assert sorted(map(tuple, closed_time.collect())) == sorted(map(tuple, wh.dimension(TIME).collect()))
+    w.run_incremental(wh, raw, lookup, files)
+    raw.write.parquet(f"{tmp_path}/parking_tickets.parquet")
+    merges = {VEHICLE: batches.merge_vehicle, VIOLATION: batches.merge_violation, ISSUER: batches.merge_issuer, TIME: batches.merge_time}
+    for spec, merge in merges.items():
+        alone = merge(spark, str(tmp_path)).collect()
+        assert sorted(map(tuple, alone), key=str) == sorted(map(tuple, wh.dimension(spec).collect()), key=str)
 
 
 def test_compaction_keeps_rows_and_keys(spark, example):
@@ -169,10 +172,10 @@ def test_compaction_keeps_rows_and_keys(spark, example):
     wh = w.new_warehouse(spark)
     w.run_incremental(wh, raw, lookup, ["A", "B"], one_at_a_time=True)
     before = _snapshot(wh)
-    assert len(wh.store.state().segments["fact_tickets"]) == 2
-    wh.compact("fact_tickets", ("year", "month"))
-    wh.compact("dim_time", TIME.partition_by)
-    assert len(wh.store.state().segments["fact_tickets"]) == 1
+    files = len(wh.dimension(TIME).inputFiles())
+    wh.compact("fact_tickets")
+    wh.compact("dim_time_tbl")
+    assert len(wh.dimension(TIME).inputFiles()) < files
     assert _snapshot(wh) == before
     assert wh.applied_files() == ["A", "B"]
 
@@ -186,18 +189,49 @@ def test_key_audit_finds_nothing_after_loads(spark, odd_inputs):
     assert len(audit) == 12 and set(audit.values()) == {0}
 
 
-def test_compaction_never_drops_a_load_that_commits_meanwhile(spark, example, monkeypatch):
-    raw, lookup = example
+def test_dropped_declarations_lose_no_rows(spark, odd_inputs):
+    raw, lookup, files = odd_inputs
+    wh = w.new_warehouse(spark)
+    w.run_incremental(wh, raw, lookup, files)
+    before, parts = _snapshot(wh), {(r.table_name, r.year, r.month): r.row_count for r in partition_rows(wh).collect()}
+    for table in WAREHOUSE_TABLES:
+        assert sum(n for (name, *_), n in parts.items() if name == table) == len(before[table])
+    wh.tables.drop_declarations()
+    assert not spark.catalog.tableExists(wh.tables.name("fact_tickets"))
+    # Another job opens the same warehouse and goes on where this one ended.
+    other = w.TicketWarehouse(spark, wh.tables.root)
+    assert _snapshot(other) == before
+    w.run_incremental(other, raw, lookup, files)
+    assert _snapshot(other) == before
+
+
+# Made-up tickets of one vehicle and officer, as they land: the first file's red and late rows must not come back.
+DELIVERED = [
+    (1, "A", "2025-01-07", "RED", "S1"), (2, "B", "2025-01-14", "BLUE", "S2"), (3, "A", "2025-01-15", "GREY", "S3"),
+    (1, "B", "2025-01-16", "WHITE", "S4"), (4, "B", "2025-01-16", "BLACK", "S5"),
+]
+
+
+@pytest.mark.parametrize("one_at_a_time", [True, False])
+def test_late_rows_add_tickets_and_leave_newer_attributes(spark, one_at_a_time):
+    rows = [
+        {**ticket(n, file, "AAA", "PAS", "01/02/2015", f"010{n}A", 21, "x", color, 100, "T"), "issuer_squad": squad,
+         "loaded_at": datetime.fromisoformat(f"{day} 10:00:00")}
+        for n, file, day, color, squad in DELIVERED
+    ]
+    raw, lookup = tickets(spark, rows), checked_fines(fines(spark, [(21, 45.0)]))
     wh = w.new_warehouse(spark)
-    w.run_incremental(wh, raw, lookup, ["A"])
-    other = w.TicketWarehouse(spark, wh.store.root)
-    state = wh.store.state()
-    path = wh.store.write(wh.table("fact_tickets", state), "fact_tickets", ("year", "month"))
-    w.run_incremental(other, raw, lookup, ["A", "B"])
-    loaded = _snapshot(other)
-    with pytest.raises(CommitConflict):
-        wh.store.commit({"fact_tickets": TableChange("replace", path)}, after=state)
-    assert _snapshot(wh) == loaded
+    late = F.to_date("loaded_at") >= "2025-01-15"
+    w.run_loads(wh, by_delivery(raw.where(~late)), lookup, one_at_a_time=one_at_a_time)
+    keys = {r.plate_id: r.vehicle_sk for r in wh.dimension(VEHICLE).collect()}
+    w.run_loads(wh, by_delivery(raw.where(late & (F.col("source_file") == "A"))), lookup, one_at_a_time=one_at_a_time)
+    assert {(r.vehicle_color, r.issuer_squad) for r in facts_with_members(wh).collect()} == {("BLUE", "S2")}
+    for _ in range(2):
+        w.run_loads(wh, by_delivery(raw), lookup, one_at_a_time=one_at_a_time)
+        found = facts_with_members(wh).collect()
+        assert sorted(r.summons_number for r in found) == [1, 2, 3, 4]
+        assert {(r.vehicle_color, r.issuer_squad) for r in found} == {("BLACK", "S5")}
+    assert {r.plate_id: r.vehicle_sk for r in wh.dimension(VEHICLE).collect()} == keys
 
 
 def test_reports_use_the_fines_of_now(spark, tmp_path):

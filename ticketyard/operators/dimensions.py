@@ -125,55 +125,56 @@ def null_safe_match(left: DataFrame, right: DataFrame, key: Sequence[str], lp: s
     return cond
 
 
-def batch_changes(cands: DataFrame, spec: DimensionSpec, file_col: str = "source_file") -> DataFrame:
-    """Fold per-file candidates (one row per file and key) into what applying the files in name order does.
+def batch_changes(cands: DataFrame, spec: DimensionSpec, load: str = "source_file", standing: str = "source_file") -> DataFrame:
+    """Fold the candidates of several loads (one row per load and key) into what applying them one by one does.
 
-    Per key: the attributes of the candidate in the last file (type 1 overwrite), the fixed attributes of the
-    candidate in the first file, and that first file. One grouped aggregate with a map-side partial step.
+    Per key: the attributes of the candidate with the greatest `standing` (type 1 overwrite), which is kept as `as_of`; the
+    fixed attributes of the candidate in the first `load`, and that load. One grouped aggregate with a map-side partial step.
     """
     updatable = [a for a in spec.attributes if a not in spec.fixed]
-    last = F.max(F.struct(F.col(file_col).alias("_f"), *[F.col(a) for a in updatable])).alias("_last")
-    first = F.min(F.struct(F.col(file_col).alias("_f"), *[F.col(a) for a in spec.fixed])).alias("_first")
+    last = F.max(F.struct(F.col(standing).alias("_f"), *[F.col(a) for a in updatable])).alias("_last")
+    first = F.min(F.struct(F.col(load).alias("_f"), *[F.col(a) for a in spec.fixed])).alias("_first")
     folded = cands.groupBy(*spec.key).agg(last, first)
     return folded.select(
         *spec.key,
         *[F.col(f"_last.{a}").alias(a) if a in updatable else F.col(f"_first.{a}").alias(a) for a in spec.attributes],
-        F.col("_first._f").alias("_first_file"),
+        F.col("_last._f").alias("as_of"),
+        F.col("_first._f").alias("_first_load"),
     )
 
 
-def merge_batches(stored: DataFrame, changes: DataFrame, spec: DimensionSpec, base: int) -> tuple[DataFrame, DataFrame]:
+def merge_batches(stored: DataFrame, changes: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, DataFrame]:
     """Type 1 upsert of folded batch changes (see :func:`batch_changes`) into a stored dimension.
 
     Returns the kept-or-updated stored members (with their keys) and the new members still to be numbered,
-    each new member tagged with the first file that contained it.
+    each new member tagged with the first load that contained it. A stored member holds in `as_of` where its attributes
+    came from and keeps them against changes of a lesser standing, so loads may arrive in any order.
 
     The stored side is only probed, never shuffled for a small batch: stored members are left-joined to the
     batch changes, and the batch keys already stored are found by a semi join of the stored keys against the
     batch. Adaptive execution broadcasts the batch side of both joins when its run-time size allows.
     """
+    known = _stored_keys(stored, changes, spec.key)
+    c, kn = changes.alias("c"), known.alias("kn")
+    new = c.join(kn, null_safe_match(c, kn, spec.key, "c", "kn"), "left_anti")
+    if "as_of" not in changes.columns:
+        return stored, new  # nothing to update
     s = stored.alias("s")
     b = changes.withColumn("_in_batch", F.lit(True)).alias("b")
     joined = s.join(b, null_safe_match(s, b, spec.key, "s", "b"), "left")
-    in_batch = F.col("b._in_batch").isNotNull()
+    newer = F.col("b._in_batch").isNotNull() & (F.col("b.as_of") >= F.col("s.as_of"))
     cols = [F.col(f"s.{spec.sk}"), *[F.col(f"s.{k}").alias(k) for k in spec.key]]
     for a in spec.attributes:
         if a in spec.fixed:
             cols.append(F.col(f"s.{a}").alias(a))
         else:
-            cols.append(F.when(in_batch, F.col(f"b.{a}")).otherwise(F.col(f"s.{a}")).alias(a))
-    existing = joined.select(*cols).select(*spec.stored_columns)
-    bk = changes.select(*spec.key).alias("bk")
-    sk = stored.select(*spec.key).alias("sk")
-    known = sk.join(bk, null_safe_match(sk, bk, spec.key, "sk", "bk"), "left_semi")
-    c = changes.alias("c")
-    kn = known.alias("kn")
-    new = c.join(kn, null_safe_match(c, kn, spec.key, "c", "kn"), "left_anti")
+            cols.append(F.when(newer, F.col(f"b.{a}")).otherwise(F.col(f"s.{a}")).alias(a))
+    cols.append(F.when(newer, F.col("b.as_of")).otherwise(F.col("s.as_of")).alias("as_of"))
+    existing = joined.select(*cols).select(*spec.stored_columns, "as_of")
     return existing, new
 
 
-def unseen_times(stored: DataFrame, staged_by_file: DataFrame, file_col: str = "source_file") -> DataFrame:
-    """Event minutes of the batch files that are not stored, with the first file containing each."""
-    firsts = staged_by_file.groupBy("event_time").agg(F.min(file_col).alias("_first_file"))
-    known = stored.select("event_time").join(firsts.select("event_time"), "event_time", "left_semi")
-    return firsts.join(known, "event_time", "left_anti")
+def _stored_keys(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The natural keys of the changes that the stored dimension has."""
+    sk, bk = stored.select(*key).alias("sk"), changes.select(*key).alias("bk")
+    return sk.join(bk, null_safe_match(sk, bk, key, "sk", "bk"), "left_semi")

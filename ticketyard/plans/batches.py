@@ -17,16 +17,13 @@ from ticketyard.operators.dimensions import (
     VEHICLE,
     VIOLATION,
     DimensionSpec,
-    batch_changes,
     candidates,
-    time_members,
 )
-from ticketyard.operators.keys import dense_keys
 from ticketyard.plans.common import EVENT_TIME_SQL, STAGED_TICKETS_PER_FILE_SQL, TICKET_FIELD_LIST, pick_sql, staged
 from ticketyard.plans.star import write_table
 from ticketyard.plans.tables import schema_of
-
-FILE = "source_file"
+from ticketyard.plans.warehouse import FILE, LOAD, by_file, merge_load, new_warehouse, prepare_loads
+from ticketyard.sources.tables import read_tickets
 
 _VEHICLE_COLUMNS = (
     "plate_id, plate_type, registration_state, vehicle_body_type, vehicle_make, vehicle_expiration_date, "
@@ -99,46 +96,33 @@ def batch_vehicle_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates(staged_per_file(spark, data_dir), VEHICLE, by=[FILE])
 
 
-def merged_dimension(spark: SparkSession, data_dir: str, spec: DimensionSpec) -> DataFrame:
-    """A dimension after merging every weekly file in name order into an empty one."""
-    changes = batch_changes(candidates(staged_per_file(spark, data_dir), spec, by=[FILE]), spec)
-    return dense_keys(changes, spec.key, spec.sk, groups=["_first_file"]).select(*spec.stored_columns)
-
-
-def merge_time_closed_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time dimension after all files, from first appearances alone (no warehouse)."""
-    firsts = staged_per_file(spark, data_dir).groupBy("event_time").agg(F.min(FILE).alias("_first_file"))
-    numbered = dense_keys(firsts, TIME.key, TIME.sk, groups=["_first_file"])
-    return time_members(numbered.select(TIME.sk, "event_time")).select(*TIME.stored_columns)
-
-
-def _after_incremental_load(spark: SparkSession, data_dir: str, spec: DimensionSpec) -> DataFrame:
-    from ticketyard.plans.warehouse import new_warehouse, read_inputs, run_incremental
-
+def _merge_each_file(spark: SparkSession, data_dir: str, spec: DimensionSpec) -> DataFrame:
+    """A stored dimension after every weekly file's candidates are merged into it, one file after the other."""
+    prepared = prepare_loads(by_file(read_tickets(spark, data_dir)), [spec])
     wh = new_warehouse(spark)
-    raw, lookup = read_inputs(spark, data_dir)
-    run_incremental(wh, raw, lookup)
+    for load in prepared.labels:
+        merge_load(wh, spec, prepared.changes[spec].where(F.col(LOAD) == load))
     return wh.dimension(spec)
 
 
 def merge_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vehicle dimension after every weekly file is merged: last file's values, first file's key."""
-    return _after_incremental_load(spark, data_dir, VEHICLE)
+    return _merge_each_file(spark, data_dir, VEHICLE)
 
 
 def merge_violation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored violation dimension after every weekly file's shortest-description candidate is merged."""
-    return _after_incremental_load(spark, data_dir, VIOLATION)
+    return _merge_each_file(spark, data_dir, VIOLATION)
 
 
 def merge_issuer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored issuer dimension: command and squad from the last file, agency as first stored."""
-    return _after_incremental_load(spark, data_dir, ISSUER)
+    return _merge_each_file(spark, data_dir, ISSUER)
 
 
 def merge_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored time dimension, appended file by file (partitioned by year) without renumbering."""
-    return _after_incremental_load(spark, data_dir, TIME)
+    return _merge_each_file(spark, data_dir, TIME)
 
 
 def unseen_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ticketyard.schema import TICKET_FIELD_TYPES
 from ticketyard.session import shared_dir
-from ticketyard.sources.store import cluster_for_write
+from ticketyard.sources.catalog import cluster_for_write
 
 STAGED_SCHEMA = T.StructType(
     [T.StructField(n, t, True) for n, t in TICKET_FIELD_TYPES]

@@ -1,19 +1,14 @@
-"""SQL access to the stored warehouse: its tables as session views, and a report written in SQL over them."""
+"""SQL over the stored warehouse: a report by table name, and what its declared tables hold."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
 
-from ticketyard.operators.dimensions import ISSUER, TIME, VEHICLE, VIOLATION
-from ticketyard.operators.staging import stage_tickets
-from ticketyard.plans.warehouse import TicketWarehouse, new_warehouse, read_inputs, run_incremental
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-DIMENSION_VIEWS = {
-    "dim_vehicle_tbl": VEHICLE,
-    "dim_violation_tbl": VIOLATION,
-    "dim_issuer_tbl": ISSUER,
-    "dim_time_tbl": TIME,
-}
+from ticketyard.plans.tables import WAREHOUSE_TABLES
+from ticketyard.plans.warehouse import TicketWarehouse, loaded_warehouse
 
 # Tickets and fines by the attributes that the fact's dimension members hold.
 WAREHOUSE_REPORT_SQL = """
@@ -29,22 +24,34 @@ GROUP BY t.year, t.quarter, i.issuing_agency, v.vehicle_body_type, c.violation_c
 """
 
 
-def publish_views(wh: TicketWarehouse, staged: DataFrame | None = None) -> None:
-    """Make the five stored tables, and staged tickets if given, readable by name in the session's SQL.
-
-    The views show the tables as published now; publish again after a load.
-    """
-    for name, spec in DIMENSION_VIEWS.items():
-        wh.dimension(spec).createOrReplaceTempView(name)
-    wh.facts().createOrReplaceTempView("fact_tickets")
-    if staged is not None:
-        staged.createOrReplaceTempView("staged_tickets")
+def publish_views(wh: TicketWarehouse) -> None:
+    """Make the five stored tables readable in the session's SQL without the name of the warehouse's database."""
+    for name in WAREHOUSE_TABLES:
+        wh.tables.read(name).createOrReplaceTempView(name)
 
 
 def warehouse_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations by quarter, agency, vehicle type and code, asked in SQL of the warehouse of all weekly files."""
-    wh = new_warehouse(spark)
-    raw, lookup = read_inputs(spark, data_dir)
-    run_incremental(wh, raw, lookup)
-    publish_views(wh, stage_tickets(raw, lookup))
+    publish_views(loaded_warehouse(spark, data_dir))
     return spark.sql(WAREHOUSE_REPORT_SQL)
+
+
+def partition_rows(wh: TicketWarehouse) -> DataFrame:
+    """Rows of each of the five tables by their partitions: `table_name`, `year`, `month`, `row_count`."""
+    counts = []
+    for name, declared in WAREHOUSE_TABLES.items():
+        parts = [(F.col(c) if c in declared.partition_by else F.lit(None).cast("int")).alias(c) for c in ("year", "month")]
+        rows = wh.tables.read(name).groupBy(*parts).agg(F.count(F.lit(1)).alias("row_count"))
+        counts.append(rows.select(F.lit(name).alias("table_name"), "year", "month", "row_count"))
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
+def declared_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the warehouse's tables hold by partition, after their declarations were dropped and made again.
+
+    Dropping a declaration deletes no rows, so the tables can be declared in another catalog or with another name.
+    """
+    wh = loaded_warehouse(spark, data_dir)
+    wh.tables.drop_declarations()
+    wh.tables.declare()
+    return partition_rows(wh)

@@ -19,7 +19,7 @@ from ticketyard.operators.staging import reject_tickets as reject_rows
 from ticketyard.plans.common import staged
 from ticketyard.plans.tables import FACT_SCHEMA, REJECT_SCHEMA, dimension_schema
 from ticketyard.session import scratch_path
-from ticketyard.sources.store import cluster_for_write
+from ticketyard.sources.catalog import cluster_for_write
 from ticketyard.sources.tables import read_tickets
 
 # Distinct raw tickets that cannot become facts, with the reason.

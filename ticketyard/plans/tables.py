@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from ticketyard.operators.dimensions import ISSUER, TIME, VEHICLE, VIOLATION, DimensionSpec
+from ticketyard.operators.dimensions import ATTRIBUTE_DIMENSIONS, ISSUER, TIME, VEHICLE, VIOLATION, DimensionSpec
 from ticketyard.operators.facts import FACT_COLUMNS
 from ticketyard.schema import TICKET_FIELD_TYPES
+from ticketyard.sources.catalog import Declaration
 
 _TYPES: dict[str, T.DataType] = dict(TICKET_FIELD_TYPES)
 _TYPES.update(
@@ -29,6 +30,7 @@ _TYPES.update(
         "already_stored": T.LongType(),
         "facts_added": T.LongType(),
         "record": T.StringType(),
+        "as_of": T.StringType(),
     }
 )
 
@@ -49,13 +51,17 @@ REJECT_SCHEMA = schema_of(REJECT_COLUMNS)
 AUDIT_COLUMNS = ["source_file", "raw_rows", "distinct_rows", "bad_time", "missing_key", "already_stored", "facts_added"]
 AUDIT_SCHEMA = schema_of(AUDIT_COLUMNS)
 
-SCHEMAS = {
-    VEHICLE.name: dimension_schema(VEHICLE),
-    VIOLATION.name: dimension_schema(VIOLATION),
-    ISSUER.name: dimension_schema(ISSUER),
-    TIME.name: dimension_schema(TIME),
-    "fact_tickets": FACT_SCHEMA,
-    "load_rejects": REJECT_SCHEMA,
-    "load_audit": AUDIT_SCHEMA,
-    "damaged_records": schema_of(["source_file", "record"]),
+DIMENSION_TABLES = {VEHICLE: "dim_vehicle_tbl", VIOLATION: "dim_violation_tbl", ISSUER: "dim_issuer_tbl", TIME: "dim_time_tbl"}
+FACT_TABLE = "fact_tickets"
+
+WAREHOUSE_TABLES = {
+    # Members with attributes also hold which load these came from.
+    **{DIMENSION_TABLES[spec]: Declaration(schema_of([*spec.stored_columns, "as_of"])) for spec in ATTRIBUTE_DIMENSIONS},
+    DIMENSION_TABLES[TIME]: Declaration(dimension_schema(TIME), TIME.partition_by, "orc"),
+    FACT_TABLE: Declaration(FACT_SCHEMA, ("year", "month")),
+}
+LOAD_TABLES = {
+    "load_rejects": Declaration(REJECT_SCHEMA),
+    "load_audit": Declaration(AUDIT_SCHEMA),
+    "damaged_records": Declaration(schema_of(["source_file", "record"])),
 }

@@ -1,35 +1,35 @@
-"""The ticket warehouse: seed and incremental loads of weekly files over a commit-logged store.
-
-Applying a weekly file means: stage it alone; merge its candidates into the vehicle, violation and issuer
-dimensions (type 1: batch values overwrite, new members get keys above the stored maximum, absent members
-stay; the issuer's agency is kept as first stored) and append its unseen minutes to the time dimension;
-publish the four dimensions in one commit; then append as facts its staged rows whose six key parts are
-present and whose summons number is not stored yet, with the file's rejects and reconciliation row, in a
-second commit.
-
-:func:`apply_files` applies an ordered run of files in one pass and reaches exactly the state that applying
-them one at a time reaches: each key's attributes come from its last file, fixed attributes and key order
-from its first file, a summons becomes a fact in the first file where it is fact-ready, and new keys are
-numbered file by file. The weekly job is the same function with one file; a backlog is one job, not one job
-per file.
-
-A weekly file may land in parts. The audit holds how many raw rows of each file were applied; a file that has more
-rows by now is applied again as a whole, which adds the tickets that are not stored yet. If newer files were applied
-in between, stored members keep their attributes. Because commits publish whole segments, a stop leaves every table either before or after a step,
-and re-running the interrupted file converges: the merge is idempotent and stored summons numbers are skipped.
+"""The ticket warehouse: loads of weekly files and late deliveries into tables of Spark's catalog.
+
+Applying a load means: stage its rows alone; merge its candidates into the vehicle, violation and issuer dimensions (type 1:
+new values overwrite, new members get keys above the stored maximum, absent members stay; the issuer's agency is kept as
+first stored) and append its unseen minutes to the time dimension; then append as facts its staged rows whose six key parts
+are present and whose summons number is not stored yet, and last the load's row in the audit.
+
+A load is a weekly file, or what landed of one on a day. Its label gives the order in which loads apply, its standing tells
+whose attributes are newer. Members remember the standing that their attributes came from, so a load that arrives late adds
+its tickets and members and never brings old attributes back.
+
+:func:`apply_loads` applies any number of loads in one pass and reaches exactly the state that applying them one at a time
+reaches: each key's attributes come from the load of the greatest standing, fixed attributes and key order from its first
+load, a summons becomes a fact in the first load where it is fact-ready, and new keys are numbered load by load.
+
+A load counts as applied once the audit has it, with as many raw rows as have landed. A load that stopped anywhere before is
+applied again: the merge gives the same members, and stored summons numbers are skipped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketyard.functions.timeparse import event_time
 from ticketyard.operators.dimensions import (
-    ATTRIBUTE_DIMENSIONS,
+    ALL_DIMENSIONS,
     ISSUER,
     TIME,
     VEHICLE,
@@ -39,211 +39,173 @@ from ticketyard.operators.dimensions import (
     candidates,
     merge_batches,
     time_members,
-    unseen_times,
 )
 from ticketyard.operators.facts import FACT_COLUMNS, factable, resolve_facts
 from ticketyard.operators.keys import dense_keys_counted
-from ticketyard.operators.staging import checked_fines, reject_reason, stage_tickets
-from ticketyard.plans.tables import AUDIT_COLUMNS, REJECT_COLUMNS, SCHEMAS
+from ticketyard.operators.staging import checked_fines, reject_reason, with_fine
+from ticketyard.plans.tables import AUDIT_COLUMNS, DIMENSION_TABLES, FACT_TABLE, LOAD_TABLES, REJECT_COLUMNS, WAREHOUSE_TABLES
 from ticketyard.schema import TICKET_FIELDS
 from ticketyard.session import scratch_path
-from ticketyard.sources.store import LogState, Store, TableChange
+from ticketyard.sources.catalog import DeclaredTables, cluster_for_write
 from ticketyard.sources.tables import read_fines, read_tickets
 
 FILE = "source_file"
+# The label of a row's load, in the order of application, and the load's standing among those with the same members.
+LOAD, STANDING = "load_label", "load_standing"
 
 
 class LoadInterrupted(RuntimeError):
-    """Raised by the stop hooks of :func:`apply_files`, standing for a job that died at that point."""
+    """Raised by the stop hooks of :func:`apply_loads`, standing for a job that died at that point."""
 
 
 class TicketWarehouse:
-    """The four dimensions, the fact table, the rejects and the reconciliation audit under one root folder."""
+    """The four dimensions, the fact table, the rejects and the audit of loads under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.store = Store(spark, root, {TIME.name: "orc"})
-
-    def table(self, name: str, state: LogState | None = None) -> DataFrame:
-        return self.store.read(name, SCHEMAS[name], state)
+        self.tables = DeclaredTables(spark, root, {**WAREHOUSE_TABLES, **LOAD_TABLES})
 
     def facts(self) -> DataFrame:
-        return self.table("fact_tickets").select(*FACT_COLUMNS)
+        return self.tables.read(FACT_TABLE).select(*FACT_COLUMNS)
+
+    def members(self, spec: DimensionSpec) -> DataFrame:
+        """The dimension with all that is stored of it."""
+        return self.tables.read(DIMENSION_TABLES[spec])
 
     def dimension(self, spec: DimensionSpec) -> DataFrame:
-        return self.table(spec.name).select(*spec.stored_columns)
+        return self.members(spec).select(*spec.stored_columns)
 
-    def applied_files(self) -> list[str]:
-        """Files whose facts were published, in order; a seed forgets everything before it."""
-        done: list[str] = []
-        for record in self.store.state().records:
-            if record.get("reset"):
-                done = []
-            note = record.get("note", {})
-            if note.get("step") == "facts":
-                done.extend(note["files"])
-        return done
+    def top_key(self, spec: DimensionSpec) -> int:
+        return self.members(spec).agg(F.max(spec.sk)).first()[0] or 0
 
     def applied_rows(self) -> dict[str, int]:
-        """Raw rows of each applied file (one entry per weekly file)."""
-        applied = self.table("load_audit").groupBy(FILE).agg(F.max("raw_rows").alias("n"))
+        """The loads applied so far with their numbers of raw rows (one entry per load)."""
+        applied = self.tables.read("load_audit").groupBy(FILE).agg(F.max("raw_rows").alias("n"))
         return {r[FILE]: r["n"] for r in applied.collect()}
 
-    def compact(self, name: str, partition_by: Sequence[str] = ()) -> None:
-        """Rewrite a table's published segments as one segment and publish it in their place.
-
-        Appends leave one segment per applied run; compaction keeps the file count per partition low. Rows and
-        keys are unchanged, and readers see either the old segments or the new one, never a mix. A load that commits
-        meanwhile wins: the compaction then raises `CommitConflict` and changes nothing.
-        """
-        state = self.store.state()
-        if len(state.segments.get(name, [])) <= 1:
-            return
-        path = self.store.write(self.table(name, state), name, partition_by)
-        self.store.commit({name: TableChange("replace", path)}, {"step": "compact", "table": name}, after=state)
-
-    def max_keys(self, state: LogState) -> dict[str, int]:
-        """Largest surrogate key of each dimension, as recorded by the last dimension commit."""
-        keys = {spec.name: 0 for spec in (*ATTRIBUTE_DIMENSIONS, TIME)}
-        for record in state.records:
-            if record.get("reset"):
-                keys = {k: 0 for k in keys}
-            keys.update(record.get("note", {}).get("max_keys", {}))
-        return keys
-
-
-def _merge_attribute_dimension(wh, state, staged_by_file, spec, base, late):
-    cands = candidates(staged_by_file, spec, by=[FILE])
-    # The batch's changes (one row per key it touches) feed both the size count and the write.
-    changes = batch_changes(cands, spec).persist(StorageLevel.MEMORY_AND_DISK)
-    stored = wh.table(spec.name, state)
-    existing, new = merge_batches(stored, changes, spec, base)
-    if late:
-        existing = stored.select(*spec.stored_columns)
-    new = new.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        numbered, added = dense_keys_counted(new, spec.key, spec.sk, base=base, groups=["_first_file"])
-        merged = existing.unionByName(numbered.select(*spec.stored_columns))
-        path = wh.store.write(merged, spec.name)
-    finally:
-        new.unpersist()
-        changes.unpersist()
-    return spec.name, TableChange("replace", path), base + added
+    def applied_files(self) -> list[str]:
+        return sorted(self.applied_rows())
+
+    def clear(self) -> None:
+        """Empty every table, the audit first: a load that stops meanwhile starts from the beginning again."""
+        for table in ("load_audit", *self.tables.declarations):
+            stored = self.tables.read(table)
+            if not stored.isEmpty():
+                self.tables.replace(table, stored.limit(0))
+
+    def compact(self, table: str) -> None:
+        """Rewrite a table's files as few ones; rows and keys are unchanged. Every load leaves some files per partition."""
+        self.tables.replace(table, self.tables.read(table))
+
+
+@dataclass(frozen=True)
+class PreparedLoads:
+    """What loads need of their own rows alone, stored by load: one pass over a backlog serves all its steps."""
 
+    tickets: DataFrame
+    changes: dict[DimensionSpec, DataFrame]
+    counts: dict[str, tuple[int, ...]]
 
-def _append_time(wh, state, staged_by_file, base):
-    new = unseen_times(wh.table(TIME.name, state), staged_by_file).persist(StorageLevel.MEMORY_AND_DISK)
+    @property
+    def labels(self) -> list[str]:
+        return sorted(self.counts)
+
+
+def prepare_loads(rows: DataFrame, specs: Sequence[DimensionSpec] = ALL_DIMENSIONS) -> PreparedLoads:
+    """De-duplicate the raw rows of each load and pick its candidate members. `rows` have a LOAD and a STANDING."""
+    spark = rows.sparkSession
+
+    def stored(df: DataFrame, purpose: str) -> DataFrame:
+        path = scratch_path(spark, purpose)
+        cluster_for_write(df, [LOAD]).write.partitionBy(LOAD).parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    # De-duplicated once, for staged rows and rejects alike.
+    distinct = rows.groupBy(LOAD, STANDING, *TICKET_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    tickets = stored(distinct.withColumns({"event_time": event_time(), "reason": reject_reason()}), "tickets")
+    counted = tickets.groupBy(LOAD).agg(
+        F.sum("copies"), F.count(F.lit(1)), F.count_if(F.col("reason") == "bad_time"), F.count_if(F.col("reason") == "missing_key")
+    )
+    timed = tickets.where("event_time is not null")
+    picked = {s: timed.select(LOAD, *s.key).distinct() if s is TIME else candidates(timed, s, by=[LOAD, STANDING]) for s in specs}
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        jobs = {spec: pool.submit(stored, members, "candidates") for spec, members in picked.items()}
+        counts = {r[0]: tuple(r)[1:] for r in counted.collect()}  # one row per load
+        return PreparedLoads(tickets, {spec: job.result() for spec, job in jobs.items()}, counts)
+
+
+def merge_load(wh: TicketWarehouse, spec: DimensionSpec, picked: DataFrame) -> None:
+    """Merge the candidates of one or more loads into a stored dimension; event minutes are only ever added."""
+    changes = picked.groupBy("event_time").agg(F.min(LOAD).alias("_first_load")) if spec is TIME else batch_changes(picked, spec, LOAD, STANDING)
+    # Both feed a count and the write.
+    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
+    existing, new = merge_batches(wh.members(spec), changes, spec)
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        numbered, added = dense_keys_counted(new, TIME.key, TIME.sk, base=base, groups=["_first_file"])
-        members = time_members(numbered.select(TIME.sk, "event_time")).select(*TIME.stored_columns)
-        path = wh.store.write(members, TIME.name, TIME.partition_by)
+        numbered, added = dense_keys_counted(new, spec.key, spec.sk, base=wh.top_key(spec), groups=["_first_load"])
+        if spec is not TIME:
+            wh.tables.replace(DIMENSION_TABLES[spec], existing.unionByName(numbered.select(*existing.columns)))
+        elif added:
+            wh.tables.append(DIMENSION_TABLES[TIME], time_members(numbered.select(TIME.sk, "event_time")))
     finally:
         new.unpersist()
-    return TIME.name, TableChange("append", path), base + added
+        changes.unpersist()
 
 
-def apply_files(
-    wh: TicketWarehouse,
-    rows: DataFrame,
-    lookup: DataFrame,
-    files: Sequence[str],
-    seed: bool = False,
+def apply_loads(
+    wh: TicketWarehouse, prepared: PreparedLoads, lookup: DataFrame, loads: Sequence[str] | None = None, seed: bool = False,
     stop: str | None = None,
-    late: bool = False,
 ) -> None:
-    """Apply the raw rows of `files` (in name order, each staged alone) to the warehouse.
+    """Apply the named loads, or all that were prepared, as one run.
 
-    `rows` may hold more files; only those named are read. `seed` replaces every table, as the first load of
-    a warehouse does. `stop` ("after_dimensions" or "during_facts") interrupts the load there, as a lost job would.
-    With `late`, for files older than some already applied, stored members keep their attributes.
+    `seed` replaces every table, as the first load of a warehouse does. `stop` ("after_dimensions" or "during_facts")
+    interrupts the run there, as a lost job would; in the second case half of the facts are stored.
     """
-    files = sorted(files)
-    store = wh.store
-    before = store.state()
-    state = LogState() if seed else before
-    batch = rows.where(F.col(FILE).isin(files))
-    staged = stage_tickets(batch, lookup, by=[FILE]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bases = wh.max_keys(state)
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            jobs = [pool.submit(_merge_attribute_dimension, wh, state, staged, spec, bases[spec.name], late)
-                    for spec in ATTRIBUTE_DIMENSIONS]
-            jobs.append(pool.submit(_append_time, wh, state, staged, bases[TIME.name]))
-            results = [j.result() for j in jobs]
-        changes = {name: change for name, change, _ in results}
-        max_keys = {name: top for name, _, top in results}
-        store.commit(changes, {"files": files, "step": "dimensions", "max_keys": max_keys}, reset=seed, after=before)
-        if stop == "after_dimensions":
-            raise LoadInterrupted(f"stopped after the dimensions of {files}")
-        state = store.state()
-        _append_facts(wh, state, batch, staged, files, stop)
-    finally:
-        staged.unpersist()
-
-
-def _append_facts(wh, state, batch, staged, files, stop):
-    store = wh.store
-    ready = factable(staged)
-    stored_summons = wh.table("fact_tickets", state).select("summons_number")
-    # A summons becomes a fact in the first of these files where it is fact-ready, unless already stored.
-    firsts = ready.groupBy("summons_number").agg(F.min(FILE).alias("_first_fact_file"))
+    if seed:
+        wh.clear()
+    loads = prepared.labels if loads is None else list(loads)
+    chosen = F.col(LOAD).isin(loads)
+    tickets = prepared.tickets.where(chosen)
+    ready = with_fine(tickets.where("reason is null"), lookup)
+    # A summons becomes a fact in the first of these loads where it is fact-ready, unless already stored.
+    firsts = ready.groupBy("summons_number").agg(F.min(LOAD).alias("_first_load"))
     # The stored facts are probed with the batch's summons numbers (broadcast when small), so the history is
     # scanned for one column and never shuffled; only the few hits meet the batch again.
-    known = stored_summons.join(firsts.select("summons_number"), "summons_number", "left_semi").distinct()
-    fresh = firsts.join(known, "summons_number", "left_anti")
-    # Batch-sized intermediates used by two writes each (facts and audit; rejects and audit) are kept once.
-    flagged = ready.join(fresh, "summons_number", "left").withColumn(
-        "_added", F.coalesce(F.col(FILE) == F.col("_first_fact_file"), F.lit(False))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    new_rows = flagged.where("_added")
-    facts = resolve_facts(
-        new_rows,
-        wh.table(VEHICLE.name, state),
-        wh.table(TIME.name, state),
-        wh.table(VIOLATION.name, state),
-        wh.table(ISSUER.name, state),
-    )
-    distinct = (
-        batch.select(FILE, *TICKET_FIELDS).distinct().withColumn("reason", reject_reason())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    rejects = distinct.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-    raw_counts = batch.groupBy(FILE).agg(F.count(F.lit(1)).alias("raw_rows"))
-    distinct_counts = distinct.groupBy(FILE).agg(
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count(F.when(F.col("reason") == "bad_time", 1)).alias("bad_time"),
-        F.count(F.when(F.col("reason") == "missing_key", 1)).alias("missing_key"),
-    )
-    fact_counts = flagged.groupBy(FILE).agg(
-        F.count(F.when(~F.col("_added"), 1)).alias("already_stored"),
-        F.count(F.when(F.col("_added"), 1)).alias("facts_added"),
-    )
-    audit = (
-        raw_counts.join(distinct_counts, FILE, "left")
-        .join(fact_counts, FILE, "left")
-        .select(FILE, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in AUDIT_COLUMNS[1:]])
-    )
-    # The three segments are independent; none is visible before the commit below.
+    known = wh.facts().select("summons_number").join(firsts.select("summons_number"), "summons_number", "left_semi").distinct()
+    added = F.coalesce(F.col(LOAD) == F.col("_first_load"), F.lit(False))
+    flagged = ready.join(firsts.join(known, "summons_number", "left_anti"), "summons_number", "left").withColumn("_added", added)
+    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    fact_counts = flagged.groupBy(LOAD).agg(F.count_if(~F.col("_added")), F.count_if("_added"))
     try:
-        with ThreadPoolExecutor(max_workers=3) as pool:
-            fact_job = pool.submit(store.write, facts, "fact_tickets", ("year", "month"))
-            reject_job = pool.submit(store.write, rejects, "load_rejects")
-            audit_job = pool.submit(store.write, audit.coalesce(1), "load_audit")
-            fact_path, reject_path, audit_path = fact_job.result(), reject_job.result(), audit_job.result()
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            jobs = [pool.submit(merge_load, wh, spec, prepared.changes[spec].where(chosen)) for spec in ALL_DIMENSIONS]
+            # Counted before the facts are stored, which would make them known.
+            facts_of = {r[0]: tuple(r)[1:] for r in fact_counts.collect()}  # one row per load
+            for job in jobs:
+                job.result()
+        if stop == "after_dimensions":
+            raise LoadInterrupted("stopped after the dimensions")
+        new = flagged.where("_added").withColumns({"year": F.year("event_time"), "month": F.month("event_time")})
+        facts = resolve_facts(new, *(wh.members(spec) for spec in (VEHICLE, TIME, VIOLATION, ISSUER)))
+        if stop:
+            wh.tables.append(FACT_TABLE, facts.where("summons_number % 2 = 0"))
+            raise LoadInterrupted("stopped while storing facts")
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            jobs = [pool.submit(wh.tables.append, FACT_TABLE, facts), pool.submit(_append_rejects, wh, tickets, loads)]
+            for job in jobs:
+                job.result()
     finally:
         flagged.unpersist()
-        distinct.unpersist()
-    if stop == "during_facts":
-        raise LoadInterrupted(f"stopped while writing the facts of {files}")
-    store.commit(
-        {
-            "fact_tickets": TableChange("append", fact_path),
-            "load_rejects": TableChange("append", reject_path),
-            "load_audit": TableChange("append", audit_path),
-        },
-        {"files": list(files), "step": "facts"},
-        after=state,
-    )
+    audit = [(load, *prepared.counts[load], *facts_of.get(load, (0, 0))) for load in loads]
+    rows = F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(AUDIT_COLUMNS, row, strict=True)]) for row in audit])
+    wh.tables.append("load_audit", wh.spark.range(0, 1, 1, 1).select(F.inline(rows)))
+
+
+def _append_rejects(wh: TicketWarehouse, tickets: DataFrame, loads: Sequence[str]) -> None:
+    rejects = tickets.where("reason is not null").withColumn(FILE, F.col(LOAD)).select(*REJECT_COLUMNS)
+    # A load that is applied again has left its rejects already.
+    earlier = wh.tables.read("load_rejects").where(F.col(FILE).isin(list(loads))).select(*REJECT_COLUMNS)
+    wh.tables.append("load_rejects", (rejects if earlier.isEmpty() else rejects.exceptAll(earlier)).coalesce(1))
 
 
 def source_files(raw: DataFrame) -> list[str]:
@@ -251,48 +213,48 @@ def source_files(raw: DataFrame) -> list[str]:
     return sorted(r[0] for r in raw.select(FILE).distinct().collect())
 
 
-def run_incremental(
-    wh: TicketWarehouse,
-    raw: DataFrame,
-    lookup: DataFrame,
-    files: Sequence[str] | None = None,
-    stops: dict[str, str] | None = None,
-    one_at_a_time: bool = False,
+def by_file(raw: DataFrame) -> DataFrame:
+    """Raw rows with each weekly file as one load; the later file by name has the newer attributes."""
+    return raw.withColumns({LOAD: F.col(FILE), STANDING: F.col(FILE)})
+
+
+def apply_files(wh: TicketWarehouse, raw: DataFrame, lookup: DataFrame, files: Sequence[str], seed: bool = False) -> None:
+    """Apply the named weekly files of `raw`, whether or not they were applied before."""
+    apply_loads(wh, prepare_loads(by_file(raw.where(F.col(FILE).isin(list(files))))), lookup, seed=seed)
+
+
+def run_loads(
+    wh: TicketWarehouse, rows: DataFrame, lookup: DataFrame, stops: dict[str, str] | None = None, one_at_a_time: bool = False,
 ) -> None:
-    """Bring the warehouse up to date with `files`, skipping those whose rows are all applied.
+    """Bring the warehouse up to date with the loads of `rows`, skipping those whose rows are all applied.
 
-    The first file of an empty warehouse seeds it (replacing every table). All other pending files are merged as one
-    run (the same result as one at a time), or one by one with `one_at_a_time`. Files that are older than some already
-    applied come first, as late ones. A file named in `stops` is interrupted there; calling this again resumes from the
-    interrupted file.
+    The first load of an empty warehouse seeds it. All other pending loads are merged as one run (the same result), or one by
+    one with `one_at_a_time`. A load named in `stops` is interrupted there; calling this again resumes from it.
     """
-    landed = {r[FILE]: r["n"] for r in raw.groupBy(FILE).agg(F.count(F.lit(1)).alias("n")).collect()}
-    files = sorted(files if files is not None else landed)
-    done = set(wh.applied_files())
-    applied = wh.applied_rows() if done else {}
-    pending = [f for f in files if f not in done or landed.get(f, 0) > applied.get(f, 0)]
-    late = [f for f in pending if done and f < max(done)]
-    if late:
-        apply_files(wh, raw, lookup, late, late=True)
-        pending = pending[len(late):]
-    stops = dict(stops or {})
-    seed = not done
+    landed = {r[LOAD]: r["n"] for r in rows.groupBy(LOAD).agg(F.count(F.lit(1)).alias("n")).collect()}
+    applied = wh.applied_rows()
+    pending = [f for f in sorted(landed) if landed[f] > applied.get(f, 0)]
+    if not pending:
+        return
+    prepared = prepare_loads(rows.where(F.col(LOAD).isin(pending)))
+    seed, stops = not applied, dict(stops or {})
     while pending:
-        if one_at_a_time or seed:
-            run = [pending.pop(0)]
-        else:
-            # Apply up to and including the next file that has a planned stop, as one run.
-            cut = next((i for i, f in enumerate(pending) if f in stops), len(pending) - 1)
-            run, pending = pending[: cut + 1], pending[cut + 1:]
-        stop = next((stops.pop(f) for f in run if f in stops), None)
-        if stop and len(run) > 1:
-            apply_files(wh, raw, lookup, run[:-1], seed=seed)
-            seed = False
-            run = run[-1:]
-        apply_files(wh, raw, lookup, run, seed=seed, stop=stop)
+        # A run ends before a load with a planned stop, which then runs by itself.
+        cut = next((k for k, f in enumerate(pending) if f in stops), len(pending))
+        n = 1 if one_at_a_time or seed else max(1, cut)
+        run, pending = pending[:n], pending[n:]
+        apply_loads(wh, prepared, lookup, run, seed, stops.pop(run[0], None))
         seed = False
 
 
+def run_incremental(
+    wh: TicketWarehouse, raw: DataFrame, lookup: DataFrame, files: Sequence[str] | None = None,
+    stops: dict[str, str] | None = None, one_at_a_time: bool = False,
+) -> None:
+    """:func:`run_loads` for weekly files: all of `raw`, or those named."""
+    run_loads(wh, by_file(raw if files is None else raw.where(F.col(FILE).isin(list(files)))), lookup, stops, one_at_a_time)
+
+
 def new_warehouse(spark: SparkSession) -> TicketWarehouse:
     return TicketWarehouse(spark, scratch_path(spark, "warehouse"))
 
@@ -302,76 +264,67 @@ def read_inputs(spark: SparkSession, data_dir: str):
     return read_tickets(spark, data_dir), checked_fines(read_fines(spark, data_dir))
 
 
+def loaded_warehouse(spark: SparkSession, data_dir: str, one_at_a_time: bool = False) -> TicketWarehouse:
+    """A new warehouse with every weekly file applied."""
+    wh = new_warehouse(spark)
+    run_incremental(wh, *read_inputs(spark, data_dir), one_at_a_time=one_at_a_time)
+    return wh
+
+
 def initial_load(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Seed a warehouse from the first weekly file (smallest name) and return the fact table as written."""
     wh = TicketWarehouse(spark, warehouse_root) if warehouse_root else new_warehouse(spark)
     raw, lookup = read_inputs(spark, data_dir)
-    first = raw.agg(F.min(FILE)).first()[0]
-    apply_files(wh, raw, lookup, [first], seed=True)
+    apply_files(wh, raw, lookup, [raw.agg(F.min(FILE)).first()[0]], seed=True)
     return wh.facts()
 
 
 def incremental_load(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Apply every weekly file in name order (the first seeds) and return the final fact table."""
+    """Apply every weekly file in name order, one after the other (the first seeds), and return the final fact table."""
     wh = TicketWarehouse(spark, warehouse_root) if warehouse_root else new_warehouse(spark)
-    raw, lookup = read_inputs(spark, data_dir)
-    run_incremental(wh, raw, lookup)
+    run_incremental(wh, *read_inputs(spark, data_dir), one_at_a_time=True)
     return wh.facts()
 
 
 def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed with the first weekly file, then merge the backlog of all later files in one run; the final fact table."""
-    wh = new_warehouse(spark)
-    raw, lookup = read_inputs(spark, data_dir)
-    first, *backlog = source_files(raw)
-    apply_files(wh, raw, lookup, [first], seed=True)
-    if backlog:
-        apply_files(wh, raw, lookup, backlog)
-    return wh.facts()
+    return loaded_warehouse(spark, data_dir).facts()
 
 
 def replay_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A full incremental run, then the last file applied a second time; the fact table afterwards."""
-    wh = new_warehouse(spark)
+    """A full run of all weekly files, then the last one applied a second time; the fact table afterwards."""
+    wh = loaded_warehouse(spark, data_dir)
     raw, lookup = read_inputs(spark, data_dir)
-    files = source_files(raw)
-    run_incremental(wh, raw, lookup, files)
-    apply_files(wh, raw, lookup, files[-1:])
+    apply_files(wh, raw, lookup, source_files(raw)[-1:])
     return wh.facts()
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An incremental run stopped once after a file's dimensions and once while a file's facts were being
-    written, restarted each time from the interrupted file; the final fact table."""
+    """A run of all weekly files stopped once after a file's dimensions and once while a file's facts were being
+    stored, restarted each time from the interrupted file; the final fact table."""
     wh = new_warehouse(spark)
     raw, lookup = read_inputs(spark, data_dir)
     files = source_files(raw)
-    planned = [(files[len(files) // 3], "after_dimensions"), (files[(2 * len(files)) // 3], "during_facts")]
-    for name, where in planned:
+    for name, where in ((files[len(files) // 3], "after_dimensions"), (files[(2 * len(files)) // 3], "during_facts")):
         try:
-            run_incremental(wh, raw, lookup, files, stops={name: where})
+            run_incremental(wh, raw, lookup, stops={name: where})
         except LoadInterrupted:
             pass
-    run_incremental(wh, raw, lookup, files)
+    run_incremental(wh, raw, lookup)
     return wh.facts()
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per weekly file of an incremental run: raw, distinct, rejected, already stored and added tickets."""
-    wh = new_warehouse(spark)
-    raw, lookup = read_inputs(spark, data_dir)
-    run_incremental(wh, raw, lookup)
-    return wh.table("load_audit").select(*AUDIT_COLUMNS)
+    """Per weekly file, applied one after the other: raw, distinct, rejected, already stored and added tickets."""
+    return loaded_warehouse(spark, data_dir, one_at_a_time=True).tables.read("load_audit").select(*AUDIT_COLUMNS)
 
 
 def compact_fact_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An incremental run followed by compaction of the fact table and the time dimension; the fact table,
-    equal row for row to the uncompacted one."""
-    wh = new_warehouse(spark)
-    raw, lookup = read_inputs(spark, data_dir)
-    run_incremental(wh, raw, lookup)
-    wh.compact("fact_tickets", ("year", "month"))
-    wh.compact(TIME.name, TIME.partition_by)
+    """A run of all weekly files, then the facts and the time dimension rewritten in few files; the fact table, equal row
+    for row to the one before."""
+    wh = loaded_warehouse(spark, data_dir)
+    wh.compact(FACT_TABLE)
+    wh.compact(DIMENSION_TABLES[TIME])
     return wh.facts()
 
 
@@ -403,7 +356,4 @@ def key_audit(wh: TicketWarehouse) -> DataFrame:
 
 def warehouse_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key rules checked on the warehouse left by an incremental run of every weekly file."""
-    wh = new_warehouse(spark)
-    raw, lookup = read_inputs(spark, data_dir)
-    run_incremental(wh, raw, lookup)
-    return key_audit(wh)
+    return key_audit(loaded_warehouse(spark, data_dir))
