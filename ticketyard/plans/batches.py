@@ -98,7 +98,7 @@ def batch_vehicle_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merge_each_file(spark: SparkSession, data_dir: str, spec: DimensionSpec) -> DataFrame:
     """A stored dimension after every weekly file's candidates are merged into it, one file after the other."""
-    prepared = prepare_loads(by_file(read_tickets(spark, data_dir)), [spec])
+    prepared = prepare_loads(by_file(read_tickets(spark, data_dir)), specs=[spec])
     wh = new_warehouse(spark)
     for load in prepared.labels:
         merge_load(wh, spec, prepared.changes[spec].where(F.col(LOAD) == load))

@@ -40,7 +40,7 @@ from ticketyard.operators.dimensions import (
     merge_batches,
     time_members,
 )
-from ticketyard.operators.facts import FACT_COLUMNS, factable, resolve_facts
+from ticketyard.operators.facts import FACT_COLUMNS, resolve_facts
 from ticketyard.operators.keys import dense_keys_counted
 from ticketyard.operators.staging import checked_fines, reject_reason, with_fine
 from ticketyard.plans.tables import AUDIT_COLUMNS, DIMENSION_TABLES, FACT_TABLE, LOAD_TABLES, REJECT_COLUMNS, WAREHOUSE_TABLES
@@ -64,6 +64,7 @@ class TicketWarehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.tables = DeclaredTables(spark, root, {**WAREHOUSE_TABLES, **LOAD_TABLES})
+        self._top_keys: dict[DimensionSpec, int] = {}
 
     def facts(self) -> DataFrame:
         return self.tables.read(FACT_TABLE).select(*FACT_COLUMNS)
@@ -76,7 +77,13 @@ class TicketWarehouse:
         return self.members(spec).select(*spec.stored_columns)
 
     def top_key(self, spec: DimensionSpec) -> int:
-        return self.members(spec).agg(F.max(spec.sk)).first()[0] or 0
+        """The greatest surrogate key, looked up once: only this object writes to the warehouse meanwhile."""
+        if spec not in self._top_keys:
+            self._top_keys[spec] = self.members(spec).agg(F.max(spec.sk)).first()[0] or 0
+        return self._top_keys[spec]
+
+    def keys_added(self, spec: DimensionSpec, n: int) -> None:
+        self._top_keys[spec] = self.top_key(spec) + n
 
     def applied_rows(self) -> dict[str, int]:
         """The loads applied so far with their numbers of raw rows (one entry per load)."""
@@ -88,6 +95,7 @@ class TicketWarehouse:
 
     def clear(self) -> None:
         """Empty every table, the audit first: a load that stops meanwhile starts from the beginning again."""
+        self._top_keys = {}
         for table in ("load_audit", *self.tables.declarations):
             stored = self.tables.read(table)
             if not stored.isEmpty():
@@ -100,7 +108,10 @@ class TicketWarehouse:
 
 @dataclass(frozen=True)
 class PreparedLoads:
-    """What loads need of their own rows alone, stored by load: one pass over a backlog serves all its steps."""
+    """All that loads need besides the dimensions, stored by load: one pass over a backlog serves all its steps.
+
+    Loads apply in the order of their labels, and none may be left out before another.
+    """
 
     tickets: DataFrame
     changes: dict[DimensionSpec, DataFrame]
@@ -111,8 +122,12 @@ class PreparedLoads:
         return sorted(self.counts)
 
 
-def prepare_loads(rows: DataFrame, specs: Sequence[DimensionSpec] = ALL_DIMENSIONS) -> PreparedLoads:
-    """De-duplicate the raw rows of each load and pick its candidate members. `rows` have a LOAD and a STANDING."""
+def prepare_loads(rows: DataFrame, known: DataFrame | None = None, specs: Sequence[DimensionSpec] = ALL_DIMENSIONS) -> PreparedLoads:
+    """De-duplicate the raw rows of each load, pick its candidate members and mark the tickets that will be facts.
+
+    `rows` have a LOAD and a STANDING; `known` has the summons numbers of stored facts. A summons becomes a fact in the first
+    of these loads where it is fact-ready, unless it is known.
+    """
     spark = rows.sparkSession
 
     def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -123,8 +138,17 @@ def prepare_loads(rows: DataFrame, specs: Sequence[DimensionSpec] = ALL_DIMENSIO
     # De-duplicated once, for staged rows and rejects alike.
     distinct = rows.groupBy(LOAD, STANDING, *TICKET_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
     tickets = stored(distinct.withColumns({"event_time": event_time(), "reason": reject_reason()}), "tickets")
+    firsts = tickets.where("reason is null").groupBy("summons_number").agg(F.min(LOAD).alias("first_load"))
+    if known is not None:
+        # Stored facts are probed with the batch's summons numbers (broadcast when small), so the history is
+        # scanned for one column and never shuffled; only the few hits meet the batch again.
+        hits = known.join(firsts.select("summons_number"), "summons_number", "left_semi").distinct()
+        firsts = firsts.join(hits, "summons_number", "left_anti")
+    tickets = stored(tickets.join(firsts, "summons_number", "left"), "tickets")
+    ready, added = F.col("reason").isNull(), F.col(LOAD).eqNullSafe(F.col("first_load"))
     counted = tickets.groupBy(LOAD).agg(
-        F.sum("copies"), F.count(F.lit(1)), F.count_if(F.col("reason") == "bad_time"), F.count_if(F.col("reason") == "missing_key")
+        F.sum("copies"), F.count(F.lit(1)), F.count_if(F.col("reason") == "bad_time"), F.count_if(F.col("reason") == "missing_key"),
+        F.count_if(ready & ~added), F.count_if(ready & added),
     )
     timed = tickets.where("event_time is not null")
     picked = {s: timed.select(LOAD, *s.key).distinct() if s is TIME else candidates(timed, s, by=[LOAD, STANDING]) for s in specs}
@@ -134,22 +158,28 @@ def prepare_loads(rows: DataFrame, specs: Sequence[DimensionSpec] = ALL_DIMENSIO
         return PreparedLoads(tickets, {spec: job.result() for spec, job in jobs.items()}, counts)
 
 
-def merge_load(wh: TicketWarehouse, spec: DimensionSpec, picked: DataFrame) -> None:
-    """Merge the candidates of one or more loads into a stored dimension; event minutes are only ever added."""
-    changes = picked.groupBy("event_time").agg(F.min(LOAD).alias("_first_load")) if spec is TIME else batch_changes(picked, spec, LOAD, STANDING)
-    # Both feed a count and the write.
-    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
+def merge_load(wh: TicketWarehouse, spec: DimensionSpec, picked: DataFrame, folded: bool = False) -> None:
+    """Merge the candidates of a load into a stored dimension, or with `folded` those of several loads.
+
+    Event minutes have no attributes of their own and are only ever added.
+    """
+    if not folded:
+        changes = picked.withColumns({"as_of": F.col(STANDING), "_first_load": F.col(LOAD)} if spec is not TIME else {"_first_load": F.col(LOAD)})
+    elif spec is TIME:
+        changes = picked.groupBy("event_time").agg(F.min(LOAD).alias("_first_load"))
+    else:
+        changes = batch_changes(picked, spec, LOAD, STANDING)
     existing, new = merge_batches(wh.members(spec), changes, spec)
-    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    new = new.select(*[c for c in new.columns if c not in (LOAD, STANDING)]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         numbered, added = dense_keys_counted(new, spec.key, spec.sk, base=wh.top_key(spec), groups=["_first_load"])
         if spec is not TIME:
             wh.tables.replace(DIMENSION_TABLES[spec], existing.unionByName(numbered.select(*existing.columns)))
         elif added:
             wh.tables.append(DIMENSION_TABLES[TIME], time_members(numbered.select(TIME.sk, "event_time")))
+        wh.keys_added(spec, added)
     finally:
         new.unpersist()
-        changes.unpersist()
 
 
 def apply_loads(
@@ -166,39 +196,22 @@ def apply_loads(
     loads = prepared.labels if loads is None else list(loads)
     chosen = F.col(LOAD).isin(loads)
     tickets = prepared.tickets.where(chosen)
-    ready = with_fine(tickets.where("reason is null"), lookup)
-    # A summons becomes a fact in the first of these loads where it is fact-ready, unless already stored.
-    firsts = ready.groupBy("summons_number").agg(F.min(LOAD).alias("_first_load"))
-    # The stored facts are probed with the batch's summons numbers (broadcast when small), so the history is
-    # scanned for one column and never shuffled; only the few hits meet the batch again.
-    known = wh.facts().select("summons_number").join(firsts.select("summons_number"), "summons_number", "left_semi").distinct()
-    added = F.coalesce(F.col(LOAD) == F.col("_first_load"), F.lit(False))
-    flagged = ready.join(firsts.join(known, "summons_number", "left_anti"), "summons_number", "left").withColumn("_added", added)
-    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    fact_counts = flagged.groupBy(LOAD).agg(F.count_if(~F.col("_added")), F.count_if("_added"))
-    try:
-        with ThreadPoolExecutor(max_workers=5) as pool:
-            jobs = [pool.submit(merge_load, wh, spec, prepared.changes[spec].where(chosen)) for spec in ALL_DIMENSIONS]
-            # Counted before the facts are stored, which would make them known.
-            facts_of = {r[0]: tuple(r)[1:] for r in fact_counts.collect()}  # one row per load
-            for job in jobs:
-                job.result()
-        if stop == "after_dimensions":
-            raise LoadInterrupted("stopped after the dimensions")
-        new = flagged.where("_added").withColumns({"year": F.year("event_time"), "month": F.month("event_time")})
-        facts = resolve_facts(new, *(wh.members(spec) for spec in (VEHICLE, TIME, VIOLATION, ISSUER)))
-        if stop:
-            wh.tables.append(FACT_TABLE, facts.where("summons_number % 2 = 0"))
-            raise LoadInterrupted("stopped while storing facts")
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            jobs = [pool.submit(wh.tables.append, FACT_TABLE, facts), pool.submit(_append_rejects, wh, tickets, loads)]
-            for job in jobs:
-                job.result()
-    finally:
-        flagged.unpersist()
-    audit = [(load, *prepared.counts[load], *facts_of.get(load, (0, 0))) for load in loads]
-    rows = F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(AUDIT_COLUMNS, row, strict=True)]) for row in audit])
-    wh.tables.append("load_audit", wh.spark.range(0, 1, 1, 1).select(F.inline(rows)))
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        jobs = [pool.submit(merge_load, wh, spec, prepared.changes[spec].where(chosen), len(loads) > 1) for spec in ALL_DIMENSIONS]
+        jobs.append(pool.submit(_append_rejects, wh, tickets, loads))
+        for job in jobs:
+            job.result()
+    if stop == "after_dimensions":
+        raise LoadInterrupted("stopped after the dimensions")
+    new = with_fine(tickets.where(F.col("reason").isNull() & (F.col(LOAD) == F.col("first_load"))), lookup)
+    new = new.withColumns({"year": F.year("event_time"), "month": F.month("event_time")})
+    facts = resolve_facts(new, *(wh.members(spec) for spec in (VEHICLE, TIME, VIOLATION, ISSUER)))
+    if stop:
+        wh.tables.append(FACT_TABLE, facts.where("summons_number % 2 = 0"))
+        raise LoadInterrupted("stopped while storing facts")
+    wh.tables.append(FACT_TABLE, facts)
+    audit = [F.struct(*[F.lit(v).alias(c) for c, v in zip(AUDIT_COLUMNS, (load, *prepared.counts[load]), strict=True)]) for load in loads]
+    wh.tables.append("load_audit", wh.spark.range(0, 1, 1, 1).select(F.inline(F.array(*audit))))
 
 
 def _append_rejects(wh: TicketWarehouse, tickets: DataFrame, loads: Sequence[str]) -> None:
@@ -220,7 +233,8 @@ def by_file(raw: DataFrame) -> DataFrame:
 
 def apply_files(wh: TicketWarehouse, raw: DataFrame, lookup: DataFrame, files: Sequence[str], seed: bool = False) -> None:
     """Apply the named weekly files of `raw`, whether or not they were applied before."""
-    apply_loads(wh, prepare_loads(by_file(raw.where(F.col(FILE).isin(list(files))))), lookup, seed=seed)
+    batch = by_file(raw.where(F.col(FILE).isin(list(files))))
+    apply_loads(wh, prepare_loads(batch, None if seed else wh.facts().select("summons_number")), lookup, seed=seed)
 
 
 def run_loads(
@@ -236,7 +250,7 @@ def run_loads(
     pending = [f for f in sorted(landed) if landed[f] > applied.get(f, 0)]
     if not pending:
         return
-    prepared = prepare_loads(rows.where(F.col(LOAD).isin(pending)))
+    prepared = prepare_loads(rows.where(F.col(LOAD).isin(pending)), wh.facts().select("summons_number") if applied else None)
     seed, stops = not applied, dict(stops or {})
     while pending:
         # A run ends before a load with a planned stop, which then runs by itself.
