@@ -236,3 +236,13 @@ def test_empty_table(docs):
     for job in (jaccard_join.jaccard_components, exact_dedup.exact_groups, mixing.mixed_words, sharding.sharded,
                 quality_votes.judged_documents, secret_links.secret_spans, personal_data.personal_spans, license_scan.license_notices):
         assert job(none).count() == 0
+
+
+def test_one_row_of_equal_texts_stays_when_ids_repeat(spark):
+    schema = "doc_id long, text string, _kept int, _text string"
+    rows = [(1, "Stone"), (1, "stone"), (1, "river"), (2, "STONE"), (2, "hill"), (3, None), (3, ""), (None, "alone"), (4, "river"), (2, "hill")]
+    docs = spark.createDataFrame([(*r, 7, "own") for r in rows], schema).repartition(3)
+    kept = exact_dedup.without_copies(docs)
+    assert kept.columns == docs.columns
+    found = sorted((lowered(r.text), r.doc_id, r._kept, r._text) for r in kept.collect())
+    assert found == [("", 3, 7, "own"), ("alone", None, 7, "own"), ("hill", 2, 7, "own"), ("river", 4, 7, "own"), ("stone", 2, 7, "own")]

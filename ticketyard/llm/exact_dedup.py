@@ -32,6 +32,7 @@ DEPTH = 16
 _SENT_BYTES = 16_000_000
 #: Groups of tasks whose copies of a text are merged apart: an owner gets a text so many times at most.
 SALTS = 4
+_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -151,14 +152,28 @@ def exact_groups(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bits: in
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """`docs` with one row of each group of equal texts, that with the largest doc_id, and all columns."""
-    kept = exact_groups(docs).where("kept").groupBy("doc_id", "text_sha256").agg(F.count(F.lit(1)).alias("n"))
-    kept = stored(kept, "kept")
-    rows = docs.join(kept.select(F.col("doc_id").alias("_kept")), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    if kept.where("n > 1").isEmpty():
-        return rows
-    # Some rows repeat both doc_id and text.
-    return rows.withColumn("_text", F.xxhash64(F.coalesce("text", F.lit("")))).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    """`docs` with one row of each group of equal texts, that with the largest doc_id, and all columns.
+
+    A repeated doc_id changes nothing: rows count as equal by their texts alone, after lower-casing A-Z, and of rows that
+    share text and doc_id any one stays. Null counts as empty. Other columns may have any name.
+    """
+    groups = stored(exact_groups(docs), "copies")
+    # Stored, so that Spark knows its size: few rows go to every task, and no text is shuffled.
+    dropped = stored(groups.where("not kept").select("doc_id", "text_sha256").distinct(), "copies")
+    again = groups.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").select("doc_id", "text_sha256")
+    # Names that no column of the caller has.
+    prefix = "_" * (1 + max(map(len, docs.columns)))
+    own, digest = f"{prefix}id", f"{prefix}text"
+    lowered = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), _CAPITALS, _CAPITALS.lower())
+    rows = docs.withColumns({own: F.col("doc_id").cast("long"), digest: F.sha2(lowered.cast("binary"), 256)})
+    named = lambda found: found.select(F.col("doc_id").alias(f"{own}_"), F.col("text_sha256").alias(f"{digest}_"))
+    same = F.col(own).eqNullSafe(F.col(f"{own}_")) & (F.col(digest) == F.col(f"{digest}_"))
+    rows = rows.join(named(dropped), same, "left_anti")
+    if again.isEmpty():
+        return rows.drop(own, digest)
+    single = rows.join(named(again), same, "left_anti")
+    repeated = rows.join(named(again), same, "left_semi").dropDuplicates([own, digest])
+    return single.unionByName(repeated).drop(own, digest)
 
 
 def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
