@@ -160,6 +160,10 @@ def without_copies(docs: DataFrame) -> DataFrame:
     groups = stored(exact_groups(docs), "copies")
     # Stored, so that Spark knows its size: few rows go to every task, and no text is shuffled.
     dropped = stored(groups.where("not kept").select("doc_id", "text_sha256").distinct(), "copies")
+    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
+        gone = dropped.select(F.col("doc_id").alias("gone"))
+        return docs.join(gone, docs["doc_id"].cast("long") == gone["gone"], "left_anti")
+    # Ids repeat, so that rows are told apart by their texts too.
     again = groups.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").select("doc_id", "text_sha256")
     # Names that no column of the caller has.
     prefix = "_" * (1 + max(map(len, docs.columns)))
