@@ -246,3 +246,5 @@ def test_one_row_of_equal_texts_stays_when_ids_repeat(spark):
     assert kept.columns == docs.columns
     found = sorted((lowered(r.text), r.doc_id, r._kept, r._text) for r in kept.collect())
     assert found == [("", 3, 7, "own"), ("alone", None, 7, "own"), ("hill", 2, 7, "own"), ("river", 4, 7, "own"), ("stone", 2, 7, "own")]
+    single = docs.where("doc_id = 4 or text in ('STONE', 'Stone')")
+    assert sorted(r.doc_id for r in exact_dedup.without_copies(single).collect()) == [2, 4]
