@@ -10,6 +10,7 @@ Documents with equal votes are alike to the model, so it sees counts per combina
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ KEEP_FROM = 0.5
 #: A rule votes good up to the first value of its property and bad from the second; between them it abstains.
 RULES = {
     "symbols_per_word": (0.02, 0.1),
+    "symbol_runs_per_word": (0.02, 0.1),
     "exclamations_per_word": (0.05, 0.25),
     "capital_share": (0.15, 0.4),
     "digit_share": (0.05, 0.3),
@@ -33,7 +35,10 @@ RULES = {
     "repeated_word_share": (0.1, 0.3),
     "odd_word_length": (1.5, 4.0),
 }
+#: No single vote counts for more than one of a rule that is right this often, however clear-cut the corpus makes it look.
+MOST_ACCURATE = 0.9
 _SYMBOLS = b"#*$%&|<>"
+_SYMBOL_RUN = re.compile(rb"[#*$%&<>]{2,}")
 _ROUNDS = 60
 
 
@@ -42,7 +47,10 @@ def _share(part: float, whole: float) -> float:
 
 
 def text_counts(text: bytes) -> tuple[list[int], list[float]]:
-    """Words, characters in words, symbols, repeated lines and repeated words; then each rule's property."""
+    """Words, characters in words, symbols, repeated lines and repeated words; then each rule's property.
+
+    Bars separate the columns of tables, so they count as symbols but not as junk.
+    """
     words = text.split()
     n = len(words)
     data = np.frombuffer(text, np.uint8)
@@ -65,9 +73,11 @@ def text_counts(text: bytes) -> tuple[list[int], list[float]]:
             if (first := known.setdefault(w, k)) < k:
                 inside[first : first + 3] = inside[k : k + 3] = b"\1\1\1"
         repeated_words = sum(inside)
+    junk = symbols - int(of[ord("|")])
+    runs = len(_SYMBOL_RUN.findall(text)) if junk else 0
     capitals, small = int(of[65:91].sum()), int(of[97:123].sum())
     properties = [
-        _share(symbols, n), _share(int(of[33]), n), _share(capitals, capitals + small), _share(int(of[48:58].sum()), chars),
+        _share(junk, n), _share(runs, n), _share(int(of[33]), n), _share(capitals, capitals + small), _share(int(of[48:58].sum()), chars),
         _share(repeated_lines, lines), _share(repeated_words, n), abs(_share(chars, n) - 6),
     ]
     return [n, chars, symbols, repeated_lines, repeated_words], properties
@@ -108,7 +118,8 @@ def vote_posteriors(votes: list[str], counts: list[int]) -> np.ndarray:
     """The probability of good text for each combination of votes, by expectation-maximisation.
 
     Starts from the view that text with more bad votes than a lone doubt is bad, and then alternates between the rules'
-    vote shares on good and bad text and the probabilities that follow from them.
+    vote shares on good and bad text and the probabilities that follow from them. What one vote can add to either side is
+    bounded by `MOST_ACCURATE`, so that a rare bad vote among good ones does not decide alone.
     """
     if not votes:
         return np.empty(0)
@@ -116,15 +127,18 @@ def vote_posteriors(votes: list[str], counts: list[int]) -> np.ndarray:
     weight = np.array(counts, float)
     good = np.where((cast == 2).any(axis=1), 0.1, 0.95)
     rules = np.arange(cast.shape[1])
+    bound = np.log(MOST_ACCURATE / (1 - MOST_ACCURATE))
     for _ in range(_ROUNDS):
-        chance = []
-        for belief in (good, 1 - good):
-            shares = np.full((cast.shape[1], 3), 0.5)
+        shares = np.full((2, len(rules), 3), 0.5)
+        sizes = []
+        for side, belief in zip(shares, (good, 1 - good), strict=True):
             for k in rules:
-                np.add.at(shares[k], cast[:, k], weight * belief)
-            shares /= shares.sum(axis=1, keepdims=True)
-            chance.append(np.log(shares[rules, cast]).sum(axis=1) + np.log((weight * belief).sum() + 1))
-        good = 1 / (1 + np.exp(np.clip(chance[1] - chance[0], -50, 50)))
+                np.add.at(side[k], cast[:, k], weight * belief)
+            side /= side.sum(axis=1, keepdims=True)
+            sizes.append((weight * belief).sum() + 1)
+        for_good = np.clip(np.log(shares[0] / shares[1]), -bound, bound)
+        odds = for_good[rules, cast].sum(axis=1) + np.log(sizes[0] / sizes[1])
+        good = 1 / (1 + np.exp(-odds))
     return good
 
 
