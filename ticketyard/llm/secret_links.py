@@ -13,6 +13,7 @@ import hashlib
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,8 @@ def linked_spans(text: str, strong: list[Span], weak: list[Span]) -> list[Span]:
     if not weak or len(strong) + len(weak) < 2:
         return []
     taken = sorted((s, e) for s, e, _ in strong)
-    inside = lambda s, e: (k := bisect_left(taken, (e,))) and taken[k - 1][1] > s
+    reach = list(accumulate((e for _, e in taken), max))  # strong spans may lie inside one another
+    inside = lambda s, e: (k := bisect_left(taken, (e,))) and reach[k - 1] > s
     weak = [(s, e, kind) for s, e, kind in weak if not inside(s, e)]
     breaks = [m.start() for m in _BLANK.finditer(text)]
     secrets = sorted([s for s, _, kind in strong if kind != "access"] + [s for s, _, kind in weak if kind == "string"])
