@@ -19,10 +19,8 @@ from ticketyard.llm.tables import read_documents, text_bytes
 
 #: The sample that dictionaries are made of: at most this many different texts and bytes for each language.
 SAMPLE_DOCUMENTS = 400
-DICTIONARY_BYTES = 60_000
-#: Compression level for texts up to SHORT_BYTES, whose sizes differ by few bytes, and for longer ones.
-LEVELS = (6, 4)
-SHORT_BYTES = 2500
+DICTIONARY_BYTES = 110_000
+LEVEL = 12
 #: A prediction is reliable when the runner-up is larger by this share.
 LEAST_MARGIN = 0.01
 UNKNOWN = "und"
@@ -56,20 +54,19 @@ def language_dictionaries(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS
     return {lang: b" ".join(parts)[:size] for lang, parts in found.items()}
 
 
-def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    known.precompute_compress(level=level)
+    known.precompute_compress(level=LEVEL)
     return zstandard.ZstdCompressor(dict_data=known, write_content_size=False)
 
 
 def _predicted(dictionaries: dict[str, bytes]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        short, long = ({lang: _compressor(c, level) for lang, c in dictionaries.items()} for level in LEVELS)
+        packers = {lang: _compressor(content) for lang, content in dictionaries.items()}
         for batch in batches:
             best, score, sure = [], [], []
             for text in text_bytes(batch.column("text")):
                 letters = _letters(text.decode())
-                packers = short if len(letters) <= SHORT_BYTES else long
                 sizes = sorted((len(p.compress(letters)), lang) for lang, p in packers.items()) if letters else []
                 if not sizes:
                     best.append(UNKNOWN), score.append(0.0), sure.append(False)
