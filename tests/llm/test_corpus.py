@@ -156,6 +156,25 @@ def test_quality_votes_reject_junk(spark):
     assert kept == set(range(60)) == {r.doc_id for r in quality_votes.good_documents(table).collect()}
 
 
+def test_one_bad_vote_does_not_reject(spark):
+    rng = random.Random(4)
+    prose = [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(4, 8))) for _ in range(90)) for _ in range(300)]
+    tables = [" | ".join(p.split()) for p in prose[:20]]  # columns
+    lists = [" ".join("* " + w if k % 6 == 0 else w for k, w in enumerate(p.split())) for p in prose[20:30]]
+    junk = [" ".join(w + "$$$" for w in p.split()) for p in prose[30:50]]
+    table = spark.createDataFrame(list(enumerate(prose + tables + lists + junk)), "doc_id long, text string")
+    assert {r.doc_id for r in quality_votes.judged_documents(table).where("not kept").collect()} == set(range(330, 350))
+
+
+def test_nothing_inside_a_strong_secret_is_reported_again():
+    text = "user: bob token=" + "0123456789abcdef" * 2 + ".aB3dE5gH7jK9mN1pQ3sT5"  # made up
+    strong = secret_links.strong_spans(text, text.lower().encode())
+    assert [kind for *_, kind in strong] == ["assign", "hex"]
+    weak = secret_links.weak_spans(text, text.lower().encode())
+    assert "string" in {kind for *_, kind in weak}
+    assert {kind for *_, kind in secret_links.linked_spans(text, strong, weak)} == {"login"}
+
+
 def test_weak_secrets_need_a_complement(spark):
     part = "aB3dE5gH7jK9mN1pQ3sT5"
     table = [(1, f"x {part} y"), (2, f"user: bob\n{part}"), (3, f"user: bob\n\n{part}"), (4, 'token = "abcdefgh"'), (5, None)]
