@@ -8,7 +8,9 @@ import math
 import duckdb
 import pytest
 
-from ticketyard.plans import batches, corrections, deliveries, estimates, payments, profiling, reports, sightings, staging, star
+from ticketyard.plans import (
+    accounts, batches, corrections, deliveries, estimates, monthly, patterns, payments, profiling, reports, sightings, staging, star,
+)
 
 CASES = {
     "tickets_by_month": (reports.tickets_by_month, reports.TICKETS_BY_MONTH_SQL),
@@ -57,6 +59,11 @@ CASES = {
     "payment_lag_percentiles": (payments.payment_lag_percentiles, payments.PAYMENT_LAG_PERCENTILES_SQL),
     "load_late_deliveries": (deliveries.load_late_deliveries, deliveries.LATE_DELIVERIES_SQL),
     "cloned_plate_sightings": (sightings.cloned_plate_sightings, sightings.CLONED_PLATE_SIGHTINGS_SQL),
+    "price_facts_by_issue_date": (accounts.price_facts_by_issue_date, accounts.PRICE_FACTS_BY_ISSUE_DATE_SQL),
+    "settle_ticket_accounts": (accounts.settle_ticket_accounts, accounts.SETTLE_TICKET_ACCOUNTS_SQL),
+    "receivables_aging": (accounts.receivables_aging, accounts.RECEIVABLES_AGING_SQL),
+    "tickets_with_vehicle_as_of": (patterns.tickets_with_vehicle_as_of, patterns.TICKETS_WITH_VEHICLE_AS_OF_SQL),
+    "maintained_monthly_totals": (monthly.maintained_monthly_totals, monthly.MAINTAINED_MONTHLY_TOTALS_SQL),
     "issuer_anomaly_days": (estimates.issuer_anomaly_days, estimates.ISSUER_ANOMALY_DAYS_SQL),
 }
 
@@ -75,7 +82,7 @@ def _sorted(rows):
 
 def _duck(data_dir: str):
     con = duckdb.connect()
-    for t in ("parking_tickets", "fine_schedule", "fine_payments"):
+    for t in ("parking_tickets", "fine_schedule", "fine_payments", "fine_changes", "payment_notices", "ticket_hearings"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
 
@@ -91,7 +98,8 @@ def test_matches_sql_on_small_tables(spark, small, name):
 
 @pytest.mark.parametrize("name", ["stage_tickets", "reject_tickets", "current_ticket_version", "ticket_balance",
                                   "vehicle_history_scd2", "street_hotspots", "column_null_profile",
-                                  "load_late_deliveries"])
+                                  "load_late_deliveries", "price_facts_by_issue_date", "settle_ticket_accounts",
+                                  "receivables_aging", "tickets_with_vehicle_as_of", "maintained_monthly_totals"])
 def test_matches_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert _sorted(job(spark, odd).collect()) == _sorted(_duck(odd).execute(sql).fetchall())

@@ -31,3 +31,20 @@ def read_fines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment ledger as landed, repeats included."""
     return spark.read.parquet(table_path(data_dir, "fine_payments")).select(*PAYMENT_FIELDS)
+
+
+def read_fine_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fine schedule with its history: from `effective_from` on, `code` costs `fine_amount`."""
+    df = spark.read.parquet(table_path(data_dir, "fine_changes"))
+    return df.select(F.col("code").cast("int").alias("code"), "effective_from", "fine_amount").distinct()
+
+
+def read_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment notices: the ticket and the last day for payment."""
+    return spark.read.parquet(table_path(data_dir, "payment_notices")).select("summons_number", "due_on")
+
+
+def read_hearings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hearings of disputed tickets as landed, repeats included."""
+    df = spark.read.parquet(table_path(data_dir, "ticket_hearings"))
+    return df.select("hearing_id", "summons_number", "heard_at", "outcome", "reduced_to")
