@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import fines, tickets
 from ticketyard.operators.picking import pick_per_key
-from ticketyard.operators.staging import checked_fines, dedup_ticket_rows, enrich_fines, reject_tickets, stage_tickets
+from ticketyard.operators.staging import checked_fines, dedup_ticket_rows, enrich_fines, reject_tickets, stage_tickets, timed_tickets
 from ticketyard.functions.money import sum_cents
 
 # Made-up ticket fields shared by the rows of these tests.
@@ -53,6 +53,14 @@ def test_duplicate_fine_codes_are_refused(spark):
         checked_fines(fines(spark, [(1, 5.0), (1, 6.0)]))
 
 
+def test_whole_rows_are_compared_after_the_shuffle_only(spark):
+    raw = tickets(spark, [row(summons_number=1), row(summons_number=1), row(summons_number=2)])
+    for df, n in ((timed_tickets(raw), 2), (timed_tickets(raw, ["source_file"]), 2), (dedup_ticket_rows(raw), 2)):
+        *_, before_shuffle = df._jdf.queryExecution().executedPlan().toString().split("Exchange")
+        assert "Aggregate" not in before_shuffle
+        assert df.count() == n
+
+
 def test_dedup_counts_copies_and_first_file(spark):
     raw = tickets(spark, [row(summons_number=1, source_file="f3"), row(summons_number=1, source_file="f2"),
                           row(summons_number=1, source_file="f2")])
