@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ticketyard.llm import (
     exact_dedup, jaccard_join, language_zstd, license_scan, mixing, personal_data, piece_tokens, quality_votes,
@@ -68,6 +69,14 @@ def test_near_copies_equal_all_pairs(docs, rows, block):
     assert len(found) == len(rows) and len(set(component.values())) < len(component)
 
 
+def test_near_copies_shuffle_only_compared_texts(docs):
+    found = [sorted(map(repr, jaccard_join.jaccard_components(docs, broadcast_rows=n).collect())) for n in (1, 1000)]
+    assert found[0] == found[1]
+    members = docs.where("doc_id is not null").select(F.col("doc_id").alias("rep")).distinct()
+    for part in jaccard_join._with_texts(docs, members, F.col("rep"), 3):
+        assert "SortMergeJoin" not in part._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("bits", [63, 2])
 def test_equal_texts_also_under_colliding_keys(docs, rows, bits):
     groups = defaultdict(list)
