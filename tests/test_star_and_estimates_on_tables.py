@@ -108,3 +108,8 @@ def test_paid_ticket_model_ranks_held_out_tickets(spark, data_root):
     assert scored.count() == scores.count() == scores.select("summons_number").distinct().count()
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(scored)
     assert auc >= 0.65
+
+
+def test_paid_ticket_model_reads_its_features_from_one_stored_copy(spark, small):
+    files = estimates.payment_propensity_model(spark, small).inputFiles()
+    assert files and all("paid-ticket-features" in f for f in files)

@@ -20,6 +20,7 @@ from ticketyard.plans.common import STAGED_TICKETS_SQL, fines_lookup, staged
 from ticketyard.plans.payments import clean_payments
 from ticketyard.plans.profiling import current_versions
 from ticketyard.schema import TICKET_FIELDS
+from ticketyard.session import scratch_path
 from ticketyard.sources.tables import read_payments, read_tickets
 
 
@@ -144,9 +145,10 @@ def payment_propensity_model(
     Features come from the ticket only (plate kind and type, state, agency, code, body type, weekday, hour, fine,
     vehicle age); payments only give the label. Training and scoring are distributed Spark ML stages.
     """
-    # Not persisted here: logistic regression caches its own training instances, and the scored rows are
-    # computed once by whoever consumes the result.
-    data = paid_ticket_features(spark, data_dir)
+    # Stored once: every fitted step reads the features again, and would repeat their joins and shuffles.
+    features, path = paid_ticket_features(spark, data_dir), scratch_path(spark, "paid-ticket-features")
+    features.write.parquet(path)
+    data = spark.read.schema(features.schema).parquet(path)
     cutoff = F.to_timestamp_ntz(F.lit(f"{train_before} 00:00:00"))
     until = F.to_timestamp_ntz(F.lit(f"{score_until} 00:00:00"))
     train = data.where(F.col("event_time") < cutoff)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ticketyard.functions.text import is_blank
 from ticketyard.functions.timeparse import event_time, valid_issue_date
-from ticketyard.operators.staging import with_fine
+from ticketyard.operators.staging import equals_together, with_fine
 from ticketyard.plans.common import EVENT_TIME_SQL, TICKET_FIELD_LIST, fines_lookup
 from ticketyard.schema import RAW_TICKET_SCHEMA, TICKET_FIELDS
 from ticketyard.sources.tables import read_tickets
@@ -21,10 +21,10 @@ def current_versions(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per summons number: its current version and how many differing versions were sent.
 
     The current version is the row from the greatest file name, then the latest landing time, then the larger
-    43 fields. Two grouped aggregates, both with map-side partial steps: distinct versions with their latest
-    arrival, then the best version per summons. Carries every ticket field of the current version.
+    43 fields. Two grouped aggregates over one shuffle by summons: distinct versions with their latest arrival,
+    then the best version per summons. Carries every ticket field of the current version.
     """
-    versions = raw.groupBy(*TICKET_FIELDS).agg(
+    versions = equals_together(raw, ["summons_number"]).groupBy(*TICKET_FIELDS).agg(
         F.max(F.struct(F.col("source_file").alias("_f"), F.col("loaded_at").alias("_l"))).alias("_arrival")
     )
     best = F.max(F.struct(F.col("_arrival._f").alias("source_file"), F.col("_arrival._l").alias("loaded_at"),
