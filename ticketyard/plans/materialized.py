@@ -1,8 +1,8 @@
 """Staged rows materialized once per version of the inputs, so many reports share one staging pass.
 
-Staging a whole load scans every column and shuffles every row for the whole-row de-duplication. The result is
-written once as Parquet, partitioned by year and month, under the shared folder; later jobs read only the
-columns they use and can prune months. Fines are not part of it: they change, and are joined on every read. The folder name is a fingerprint of the input files (path, size and
+Staging a whole load scans every column for the whole-row de-duplication. The result is
+written once as Parquet under the shared folder, by the tasks that hold the rows; later jobs read only the
+columns they use. Fines are not part of it: they change, and are joined on every read. The folder name is a fingerprint of the input files (path, size and
 modification time), so changed inputs get a new folder and a stale copy is never read. Publication is a rename
 of a finished folder; a writer that loses a race removes only the folder it wrote itself.
 """
@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from ticketyard.schema import TICKET_FIELD_TYPES
 from ticketyard.session import shared_dir
-from ticketyard.sources.catalog import cluster_for_write
 
 STAGED_SCHEMA = T.StructType(
     [T.StructField(n, t, True) for n, t in TICKET_FIELD_TYPES]
@@ -57,9 +56,7 @@ def materialized(spark: SparkSession, name: str, inputs: list[str], build) -> Da
     Path = jvm.org.apache.hadoop.fs.Path
     if not fs.exists(Path(final_path, "_SUCCESS")):
         pending = f"{final}.pending-{uuid.uuid4().hex[:12]}"
-        cluster_for_write(build(), ("year", "month")).write.mode("errorifexists").partitionBy("year", "month").parquet(
-            pending
-        )
+        build().write.mode("errorifexists").parquet(pending)
         if not fs.rename(Path(pending), final_path):
             fs.delete(Path(pending), True)
     df = spark.read.schema(STAGED_SCHEMA).parquet(final)

@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from ticketyard.functions.text import is_blank
 from ticketyard.functions.timeparse import event_time, valid_issue_date
-from ticketyard.operators.staging import equals_together, with_fine
+from ticketyard.operators.repeats import equals_together
+from ticketyard.operators.staging import with_fine
 from ticketyard.plans.common import EVENT_TIME_SQL, TICKET_FIELD_LIST, fines_lookup
 from ticketyard.schema import RAW_TICKET_SCHEMA, TICKET_FIELDS
 from ticketyard.sources.tables import read_tickets

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,19 +77,18 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of a whole-table load, written partitioned by year and month.
 
-    The staged rows feed five plans (four dimensions and the facts), so they are persisted once.
+    The staged rows feed five plans (four dimensions and the facts); each reads its columns of the stored rows.
     """
-    st = staged(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    st = staged(spark, data_dir)
     specs = (VEHICLE, TIME, VIOLATION, ISSUER)
     # The four dimension jobs are independent; running them side by side keeps the cluster busy.
     with ThreadPoolExecutor(max_workers=len(specs)) as pool:
-        jobs = {spec.name: pool.submit(write_table, spark, build_dimension(st, spec), spec.name,
-                                       dimension_schema(spec), spec.partition_by) for spec in specs}
+        build = lambda spec: write_table(spark, build_dimension(st, spec), spec.name, dimension_schema(spec), spec.partition_by)
+        jobs = {spec.name: pool.submit(build, spec) for spec in specs}
         dims = {name: job.result() for name, job in jobs.items()}
     facts = resolve_facts(factable(st), dims["dim_vehicle"], dims["dim_time"], dims["dim_violation"],
                           dims["dim_issuer"])
     out = write_table(spark, facts, "fact_tickets", FACT_SCHEMA, ("year", "month"))
-    st.unpersist()
     return out.select(*FACT_COLUMNS)
 
 
