@@ -167,8 +167,8 @@ def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def _chunks(texts: list[str], most: int = 1 << 22) -> Iterator[list[str]]:
-    """Consecutive texts of about `most` characters together."""
+def _chunks(texts: list[str], most: int = 1 << 19) -> Iterator[list[str]]:
+    """Consecutive texts of about `most` characters together: their parts take some 20 times that many bytes."""
     chunk, size = [], 0
     for t in texts:
         chunk.append(t)
