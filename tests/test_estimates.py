@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketyard.functions.ordering import descending
+from ticketyard.operators import graphs
 from ticketyard.operators.graphs import connected_components, one_substitution_clusters
 from ticketyard.operators.sketches import bernoulli_keep, frequent_items
 
@@ -77,6 +78,25 @@ def test_typo_clusters_match_brute_force(spark):
     assert got == _brute_clusters(plates)
 
 
+def test_typo_clusters_of_many_groups(spark, monkeypatch):
+    # Made-up plates: every length up to 6, letters outside ASCII, links in both halves, over several groups.
+    monkeypatch.setattr(graphs, "GROUP_PLATES", 40)
+    draw = random.Random(5)
+    plates = sorted({"".join(draw.choice("AB1é\U0001d49c") for _ in range(draw.randint(1, 6))) for _ in range(250)})
+    plates += ["".join(draw.choice("CDEFGHIJKLMN") for _ in range(4)) for _ in range(150)]
+    df = spark.createDataFrame([(p,) for p in set(plates)], "plate string")
+    assert {tuple(r) for r in one_substitution_clusters(df).collect()} == _brute_clusters(sorted(set(plates)))
+
+
+def test_typo_clusters_link_a_plate_once(spark, monkeypatch):
+    # Made-up plates that are all linked in both characters.
+    links, components = [], graphs.connected_components
+    monkeypatch.setattr(graphs, "connected_components", lambda v, e: links.append(e.count()) or components(v, e))
+    df = spark.createDataFrame([(a + b,) for a in "ABCDEFGHIJ" for b in "ABCDEFGHIJ"], "plate string")
+    assert {r.cluster_size for r in one_substitution_clusters(df).collect()} == {100}
+    assert max(links) <= 100
+
+
 def test_connected_components_long_chain(spark):
     n = 30
     v = spark.createDataFrame([(f"v{i:02d}",) for i in range(n)], "id string")

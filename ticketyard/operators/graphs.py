@@ -1,62 +1,72 @@
-"""Connected components of a link list by iterated minimum-label propagation on DataFrames.
-
-Every vertex starts labelled by itself; each round a vertex takes the smallest label among itself and its
-neighbours. Rounds repeat until no label changes, so components of any diameter finish; each round's labels
-are checkpointed to the shared folder so the plan does not grow with the number of rounds.
-"""
+"""Connected components of a link list, and clusters of texts that differ in one character."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketyard.llm.components import star_components
 from ticketyard.session import shared_dir
 
+# Plates that one task compares at a time, on average.
+GROUP_PLATES = 50_000
+
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """`vertices(id)`, `edges(src, dst)` (undirected) -> `(id, component)`, the component being its least id."""
-    shared_dir(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select(F.col("id"), F.col("id").alias("label")).checkpoint()
-    while True:
-        offered = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(
-            F.col("src").alias("id"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+    found = star_components(edges).withColumnRenamed("id", "_id")
+    return vertices.join(found, F.col("id") == F.col("_id"), "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
+def _linked(first_half: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Joins the labels of plates that differ in one character of the named half: `label` and the least `joined` to it."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        above = {label: label for label in rows["label"]}
+
+        def top(label: str) -> str:
+            while above[label] != label:
+                above[label] = label = above[above[label]]
+            return label
+
+        plates = list(zip(rows["plate"], rows["label"], strict=True))
+        for place in range(rows["plate"].str.len().max()):
+            met: dict[tuple[str, str], str] = {}
+            for plate, label in plates:
+                if place < len(plate) and (place < len(plate) // 2) == first_half:
+                    a, b = top(label), top(met.setdefault((plate[:place], plate[place + 1 :]), label))
+                    above[max(a, b)] = min(a, b)
+        return pd.DataFrame({"plate": rows["plate"], "label": rows["label"], "joined": [top(label) for label in rows["label"]]})
+
+    return run
 
 
 def one_substitution_clusters(plates: DataFrame) -> DataFrame:
     """Clusters of distinct `plate` texts linked when of equal length and different in exactly one position.
 
-    Links are found without comparing pairs: each plate emits one pattern per position with that character
-    masked, and plates sharing a pattern differ exactly there. Each pattern group is linked as a star to its
-    smallest plate, which keeps every component connected without emitting all pairs of a group.
+    Plates that differ in one half agree in the other. So they are grouped twice, by length and each half, and linked inside
+    their groups: a plate is shuffled twice, not once for each of its characters. What is left to connect are the clusters
+    of the first grouping that the second one joins. Plates of one length that share a half are compared by one task.
     Returns `(plate, cluster_id, cluster_size)` for clusters of two or more; `cluster_id` is the least plate.
     """
-    positions = F.sequence(F.lit(1), F.length("plate"))
-    masked = plates.select("plate", F.explode(positions).alias("pos")).select(
-        "plate",
-        F.concat(F.length("plate").cast("string"), F.lit(":"), F.col("pos").cast("string"), F.lit(":"),
-                 F.overlay(F.col("plate"), F.lit("\u0000"), F.col("pos"), F.lit(1))).alias("pattern"),
-    )
-    centres = masked.groupBy("pattern").agg(F.min("plate").alias("centre"), F.count(F.lit(1)).alias("_n")).where(
-        F.col("_n") > 1
-    )
-    edges = masked.join(centres, "pattern").where(F.col("plate") != F.col("centre")).select(
-        F.col("plate").alias("src"), F.col("centre").alias("dst")
-    )
-    linked = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-    comps = connected_components(linked, edges)
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comps.join(sizes, "component").select(
-        F.col("id").alias("plate"), F.col("component").alias("cluster_id"), F.col("cluster_size").cast("long")
-    )
+    shared_dir(plates.sparkSession)
+    plates = plates.select("plate", F.col("plate").alias("label")).checkpoint()
+    groups = F.lit(plates.count() // GROUP_PLATES + 1)
+    half = F.floor(F.length("plate") / 2).cast("int")
+
+    def linked(rows: DataFrame, shared: Column, first_half: bool) -> DataFrame:
+        group = F.pmod(F.xxhash64(F.length("plate"), shared), groups)
+        return rows.groupBy(group).applyInPandas(_linked(first_half), "plate string, label string, joined string")
+
+    second = linked(plates, F.substring(F.col("plate"), F.lit(1), half), False)
+    second = second.select("plate", F.col("joined").alias("label")).checkpoint()
+    both = linked(second, F.substring(F.col("plate"), half + 1, F.length("plate")), True)
+    edges = both.where("label != joined").select(F.col("label").alias("src"), F.col("joined").alias("dst"))
+    sizes = second.groupBy(F.col("label").alias("id")).agg(F.count(F.lit(1)).alias("_plates"))
+    parts = connected_components(sizes, edges).join(sizes, "id").checkpoint()
+    clusters = parts.groupBy("component").agg(F.sum("_plates").alias("cluster_size")).where("cluster_size > 1")
+    named = parts.join(clusters, "component").select(F.col("id").alias("label"), "component", "cluster_size")
+    return second.join(named, "label").select("plate", F.col("component").alias("cluster_id"), F.col("cluster_size").cast("long"))

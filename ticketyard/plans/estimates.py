@@ -65,9 +65,8 @@ def sampled_fine_total(spark: SparkSession, data_dir: str, fraction: float = 0.0
 def plate_typo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plates (trimmed, upper-cased) linked when of equal length and one character apart, clustered.
 
-    Links are found without comparing pairs: each plate emits one pattern per position with that character
-    masked, and plates sharing a pattern differ exactly there. Each pattern group is linked as a star to its
-    smallest plate, which keeps every component connected without emitting all pairs of a group.
+    Links are found without comparing pairs: plates that agree in a half are brought together, and those that are equal
+    without one character are linked there.
     """
     plates = (
         staged(spark, data_dir).select(plate_key("plate_id").alias("plate")).where(F.col("plate").isNotNull()).distinct()
