@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ticketyard.llm import (
     exact_dedup, jaccard_join, language_zstd, license_scan, mixing, personal_data, piece_tokens, quality_votes,
     secret_links, sharding,
@@ -276,3 +277,16 @@ def test_one_row_of_equal_texts_stays_when_ids_repeat(spark):
     assert found == [("", 3, 7, "own"), ("alone", None, 7, "own"), ("hill", 2, 7, "own"), ("river", 4, 7, "own"), ("stone", 2, 7, "own")]
     single = docs.where("doc_id = 4 or text in ('STONE', 'Stone')")
     assert sorted(r.doc_id for r in exact_dedup.without_copies(single).collect()) == [2, 4]
+
+
+def test_dropping_copies_shuffles_no_text(spark):
+    docs = spark.createDataFrame([(i, f"made up text number {i % 7} of a few") for i in range(20)], "doc_id long, text string")
+    # As with large tables, none is small enough for Spark to choose this by itself.
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for kept in (exact_dedup.without_copies(docs), corpus_pipeline.drop_near_copies(spark, docs, "")):
+            assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+            assert kept.count() == 7
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)

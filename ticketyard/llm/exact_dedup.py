@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketyard.llm.tables import read_documents, small_batches, stored, text_bytes
+from ticketyard.operators.repeats import for_every_task
 
 BUCKET_BYTES = 16_000_000
 #: The directory's greatest depth: it has at most 2 ** DEPTH entries.
@@ -158,10 +159,9 @@ def without_copies(docs: DataFrame) -> DataFrame:
     share text and doc_id any one stays. Null counts as empty. Other columns may have any name.
     """
     groups = stored(exact_groups(docs), "copies")
-    # Stored, so that Spark knows its size: few rows go to every task, and no text is shuffled.
     dropped = stored(groups.where("not kept").select("doc_id", "text_sha256").distinct(), "copies")
     if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
-        gone = dropped.select(F.col("doc_id").alias("gone"))
+        gone = for_every_task(dropped.select(F.col("doc_id").alias("gone")))  # few ids, so that no text is shuffled
         return docs.join(gone, docs["doc_id"].cast("long") == gone["gone"], "left_anti")
     # Ids repeat, so that rows are told apart by their texts too.
     again = groups.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").select("doc_id", "text_sha256")
