@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.conftest import fines, tickets
 from ticketyard.operators.dimensions import ISSUER, TIME, VEHICLE, VIOLATION
 from ticketyard.operators.staging import checked_fines
-from ticketyard.plans import batches
+from ticketyard.plans import batches, star
 from ticketyard.plans import warehouse as w
 from ticketyard.plans.deliveries import by_delivery, facts_with_members
 from ticketyard.plans.reports import total_fines
@@ -245,3 +245,24 @@ def test_reports_use_the_fines_of_now(spark, tmp_path):
         os.utime(tmp_path / "fine_schedule.parquet", (0, 0))
         totals.append(float(total_fines(spark, str(tmp_path)).first()["total_fines"]))
     assert totals == [45.0, 65.0]
+
+
+def test_tickets_stay_where_few_members_meet_them(spark, small, monkeypatch):
+    plans = []
+
+    def watched(build):
+        def run(*args):
+            found = build(*args)
+            plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in (found if isinstance(found, tuple) else [found]))
+            return found
+        return run
+
+    monkeypatch.setattr(star, "resolve_facts", watched(star.resolve_facts))
+    # As with large tables, none is small enough for Spark to choose this by itself.
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        star.fact_tickets(spark, small)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert len(plans) == 1 and not any("SortMergeJoin" in plan for plan in plans)

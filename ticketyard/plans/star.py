@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketyard.operators.dimensions import ISSUER, TIME, VEHICLE, VIOLATION, DimensionSpec, build_dimension
-from ticketyard.operators.facts import FACT_COLUMNS, factable, resolve_facts
+from ticketyard.operators.facts import FACT_COLUMNS, factable, few_members, resolve_facts
 from ticketyard.operators.staging import reject_tickets as reject_rows
 from ticketyard.plans.common import staged
 from ticketyard.plans.tables import FACT_SCHEMA, REJECT_SCHEMA, dimension_schema
@@ -86,8 +86,7 @@ def fact_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
         build = lambda spec: write_table(spark, build_dimension(st, spec), spec.name, dimension_schema(spec), spec.partition_by)
         jobs = {spec.name: pool.submit(build, spec) for spec in specs}
         dims = {name: job.result() for name, job in jobs.items()}
-    facts = resolve_facts(factable(st), dims["dim_vehicle"], dims["dim_time"], dims["dim_violation"],
-                          dims["dim_issuer"])
+    facts = resolve_facts(factable(st), *(few_members(dims[s.name], dims[s.name].count()) for s in specs))
     out = write_table(spark, facts, "fact_tickets", FACT_SCHEMA, ("year", "month"))
     return out.select(*FACT_COLUMNS)
 
