@@ -247,7 +247,7 @@ def test_reports_use_the_fines_of_now(spark, tmp_path):
     assert totals == [45.0, 65.0]
 
 
-def test_tickets_stay_where_few_members_meet_them(spark, small, monkeypatch):
+def test_tickets_and_members_stay_where_few_others_meet_them(spark, small, monkeypatch):
     plans = []
 
     def watched(build):
@@ -258,11 +258,13 @@ def test_tickets_stay_where_few_members_meet_them(spark, small, monkeypatch):
         return run
 
     monkeypatch.setattr(star, "resolve_facts", watched(star.resolve_facts))
+    monkeypatch.setattr(w, "merge_batches", watched(w.merge_batches))
     # As with large tables, none is small enough for Spark to choose this by itself.
     usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         star.fact_tickets(spark, small)
+        w.initial_load(spark, small)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
-    assert len(plans) == 1 and not any("SortMergeJoin" in plan for plan in plans)
+    assert len(plans) == 9 and not any("SortMergeJoin" in plan for plan in plans)

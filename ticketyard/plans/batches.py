@@ -22,7 +22,7 @@ from ticketyard.operators.dimensions import (
 from ticketyard.plans.common import EVENT_TIME_SQL, STAGED_TICKETS_PER_FILE_SQL, TICKET_FIELD_LIST, pick_sql, staged
 from ticketyard.plans.star import write_table
 from ticketyard.plans.tables import schema_of
-from ticketyard.plans.warehouse import FILE, LOAD, by_file, merge_load, new_warehouse, prepare_loads
+from ticketyard.plans.warehouse import FILE, by_file, merge_load, new_warehouse, prepare_loads
 from ticketyard.sources.tables import read_tickets
 
 _VEHICLE_COLUMNS = (
@@ -101,7 +101,7 @@ def _merge_each_file(spark: SparkSession, data_dir: str, spec: DimensionSpec) ->
     prepared = prepare_loads(by_file(read_tickets(spark, data_dir)), specs=[spec])
     wh = new_warehouse(spark)
     for load in prepared.labels:
-        merge_load(wh, spec, prepared.changes[spec].where(F.col(LOAD) == load))
+        merge_load(wh, spec, *prepared.members(spec, [load]))
     return wh.dimension(spec)
 
 
